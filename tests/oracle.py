@@ -31,7 +31,7 @@ def _norm(v):
         return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
