@@ -31,12 +31,24 @@ MAX_DURATION_S = 86_400.0
 PAY_STATUS_ORDER = ["failed", "pending", "succeeded", "refunded"]
 
 
+def earliest_delivery(rows: DataFrame) -> DataFrame:
+    """One row per event_id: the delivery with the smallest ``ingest_ts``.
+
+    A grouped ``min`` over a struct led by ``ingest_ts``: a hash aggregate with a
+    map-side partial step, so repeated deliveries collapse before the shuffle.
+    """
+    rest = [c for c in rows.columns if c not in ("event_id", "ingest_ts")]
+    first = F.min(F.struct("ingest_ts", *rest)).alias("_f")
+    return rows.groupBy("event_id").agg(first).select(
+        "event_id", *[F.col(f"_f.{c}").alias(c) for c in rows.columns if c != "event_id"])
+
+
 def clean_events(activity: DataFrame) -> DataFrame:
-    """Clickstream rows inside the span, action_type normalized, one per event_id."""
-    return (activity
-            .filter(in_span("event_ts"))
-            .withColumn("action_type", norm_code("action_type"))
-            .dropDuplicates(["event_id"]))
+    """Clickstream rows inside the span, action_type normalized, one per event_id
+    (the earliest delivery)."""
+    return earliest_delivery(activity
+                             .filter(in_span("event_ts"))
+                             .withColumn("action_type", norm_code("action_type")))
 
 
 def is_video(action: Column | str = "action_type") -> Column:

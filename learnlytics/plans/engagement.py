@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnlytics.functions.prep import ACTION_TYPES, VIDEO_ACTIONS, clean_events, is_video, plausible_duration
+from learnlytics.functions.prep import (ACTION_TYPES, VIDEO_ACTIONS, clean_events, earliest_delivery, is_video,
+                                        plausible_duration)
 from learnlytics.functions.text import norm_code
 from learnlytics.functions.time import (SPAN_FIRST_DAY, SPAN_LAST_DAY, epoch_day, in_span,
                                         iso_weekday, seconds_between, utc_date, utc_hour, week_monday)
@@ -20,14 +21,11 @@ from learnlytics.sources import read_table
 
 # DuckDB statement of the clean events, shared by the reference statements below.
 CLEAN_EVENTS_SQL = """
-SELECT event_id, any_value(learner_id) AS learner_id, any_value(course_id) AS course_id,
-       any_value(event_ts) AS event_ts, min(ingest_ts) AS ingest_ts,
-       any_value(lower(trim(action_type, ' \t\n\r'))) AS action_type,
-       any_value(duration_s) AS duration_s, any_value(device) AS device,
-       (any_value(event_ts) AT TIME ZONE 'UTC')::DATE AS day
+SELECT event_id, learner_id, course_id, event_ts, ingest_ts, lower(trim(action_type, ' \t\n\r')) AS action_type,
+       duration_s, device, (event_ts AT TIME ZONE 'UTC')::DATE AS day
 FROM activity
 WHERE event_ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-07-01 00:00:00+00'
-GROUP BY event_id
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts) = 1
 """
 
 
@@ -417,9 +415,10 @@ def watch_time_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 DURATION_OUTLIERS_IQR_SQL = """
-WITH v AS (SELECT event_id, any_value(course_id) AS course_id, any_value(duration_s) AS duration_s
+WITH v AS (SELECT event_id, course_id, duration_s
            FROM activity WHERE lower(trim(action_type, ' \t\n\r')) LIKE 'video\\_%' ESCAPE '\\'
-             AND duration_s IS NOT NULL GROUP BY event_id),
+             AND duration_s IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts) = 1),
 q AS (SELECT course_id, quantile_cont(duration_s, 0.25) AS q1, quantile_cont(duration_s, 0.75) AS q3
       FROM v GROUP BY 1)
 SELECT v.event_id, v.course_id, v.duration_s, q.q1, q.q3,
@@ -434,8 +433,8 @@ def duration_outliers(activity: DataFrame) -> DataFrame:
     No span filter and no plausibility filter: broken and absurd values are what
     this report looks for.
     """
-    v = (activity.filter(is_video(norm_code("action_type")) & F.col("duration_s").isNotNull())
-         .select("event_id", "course_id", "duration_s").dropDuplicates(["event_id"]))
+    v = earliest_delivery(activity.filter(is_video(norm_code("action_type")) & F.col("duration_s").isNotNull())
+                          .select("event_id", "ingest_ts", "course_id", "duration_s")).drop("ingest_ts")
     q = exact_quantiles(v, ["course_id"], "duration_s", {"q1": 0.25, "q3": 0.75}).drop("n")
     iqr = F.col("q3") - F.col("q1")
     return (v.join(broadcast_if_small(q), "course_id")

@@ -127,12 +127,11 @@ def learner_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per-learner snapshot
 
 CLEAN_EVENTS_SQL = """
-SELECT event_id, any_value(learner_id) AS learner_id, any_value(course_id) AS course_id,
-       any_value(event_ts) AS event_ts, any_value(lower(trim(action_type, ' \t\n\r'))) AS action_type,
-       any_value(duration_s) AS duration_s, (any_value(event_ts) AT TIME ZONE 'UTC')::DATE AS day
+SELECT event_id, learner_id, course_id, event_ts, ingest_ts, lower(trim(action_type, ' \t\n\r')) AS action_type,
+       duration_s, device, (event_ts AT TIME ZONE 'UTC')::DATE AS day
 FROM activity
 WHERE event_ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-07-01 00:00:00+00'
-GROUP BY event_id
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts) = 1
 """
 
 LEARNER_SNAPSHOT_SQL = f"""
