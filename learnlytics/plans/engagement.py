@@ -147,9 +147,6 @@ def daily_weekly_active_learners(spark: SparkSession, base_dir: str) -> DataFram
     return active_learners(_clean(spark, base_dir))
 
 
-DAILY_LEARNERS_APPROX_SQL = None  # estimates; checked against exact counts within the allowed error
-
-
 def approx_daily_learners(activity: DataFrame, lg_k: int = 12) -> DataFrame:
     """Distinct active learners per day and course from mergeable HLL sketches.
 
@@ -399,9 +396,6 @@ def watch_time_percentile_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return watch_time_ranks(_clean(spark, base_dir))
 
 
-WATCH_TIME_QUANTILES_APPROX_SQL = None  # approximate by design; checked by rank error
-
-
 def watch_time_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """n exact; p50, p90, p99 from ``percentile_approx`` (rank error at most n / accuracy)."""
     v = clean_video_events(events)
