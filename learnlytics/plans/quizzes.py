@@ -35,21 +35,22 @@ r AS (SELECT attempt_id, learner_id, course_id,
 SELECT attempt_id, learner_id, course_id, reason IS NULL AS is_valid, reason FROM r
 """
 
-# Range rules in the order they are checked; the first failing one is the reason.
-ATTEMPT_RULES = [
-    ("score_null", F.col("score").isNull()),
-    ("score_negative", F.col("score") < 0),
-    ("score_above_max", F.col("score") > F.col("max_score")),
-    ("bad_attempt_no", F.col("attempt_no") < 1),
-    ("bad_time", F.col("time_spent_s") < 0),
-    ("bad_ts", ~in_span("submitted_ts")),
-]
+def attempt_rules() -> list:
+    """Range rules in the order they are checked; the first failing one is the reason."""
+    return [
+        ("score_null", F.col("score").isNull()),
+        ("score_negative", F.col("score") < 0),
+        ("score_above_max", F.col("score") > F.col("max_score")),
+        ("bad_attempt_no", F.col("attempt_no") < 1),
+        ("bad_time", F.col("time_spent_s") < 0),
+        ("bad_ts", ~in_span("submitted_ts")),
+    ]
 
 
 def check_attempts(quiz_attempts: DataFrame) -> DataFrame:
     """Distinct attempts with ``reason`` = first failing rule (null when valid)."""
     reason = F.lit(None).cast("string")
-    for name, failing in reversed(ATTEMPT_RULES):
+    for name, failing in reversed(attempt_rules()):
         reason = F.when(failing, F.lit(name)).otherwise(reason)
     return (quiz_attempts.dropDuplicates(["attempt_id"])
             .withColumn("reason", reason)
