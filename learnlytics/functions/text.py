@@ -52,8 +52,10 @@ def nfkc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
 
 
-def nfkc_lower(c) -> Column:
-    return F.lower(nfkc(_col(c)))
+@F.pandas_udf(T.StringType())
+def nfkc_lower(s: pd.Series) -> pd.Series:
+    """NFKC form, then lower case (both by Python's Unicode tables)."""
+    return s.map(lambda v: unicodedata.normalize("NFKC", v).lower() if isinstance(v, str) else None)
 
 
 # An e-mail address: local part of ASCII letters, digits and . _ % + -, then @ and
