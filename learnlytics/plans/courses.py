@@ -9,6 +9,7 @@ from learnlytics.functions.text import norm_code
 from learnlytics.functions.time import SPAN_LAST_DAY, date_lit, epoch_day, seconds_between
 from learnlytics.operators.joins import broadcast_if_small, join_on_keys
 from learnlytics.operators.quantiles import exact_quantiles
+from learnlytics.operators.similarity import jaccard_pairs
 from learnlytics.session import new_run_dir
 from learnlytics.sources import read_table
 from learnlytics.sources.sinks import read_parquet, write_table
@@ -320,3 +321,69 @@ def time_to_complete_by_course(spark: SparkSession, base_dir: str) -> DataFrame:
     return completion_times(read_table(spark, base_dir, "enrollments"))
 
 
+
+
+# ---------------------------------------------------------------- course pairs
+
+COURSE_CO_ENROLLMENT_SQL = """
+WITH p AS (SELECT DISTINCT learner_id, course_id FROM enrollments),
+s AS (SELECT course_id, count(*) AS n FROM p GROUP BY 1),
+l AS (SELECT count(DISTINCT learner_id) AS n FROM p),
+b AS (SELECT a.course_id AS course_a, c.course_id AS course_b, count(*) AS n_both
+      FROM p a JOIN p c ON a.learner_id = c.learner_id AND a.course_id < c.course_id GROUP BY 1, 2)
+SELECT b.course_a, b.course_b, b.n_both::BIGINT AS n_both, sa.n::BIGINT AS n_a, sb.n::BIGINT AS n_b,
+       b.n_both * l.n / (sa.n * sb.n) AS lift
+FROM b JOIN s sa ON sa.course_id = b.course_a JOIN s sb ON sb.course_id = b.course_b, l
+WHERE b.n_both >= 20
+"""
+
+
+def co_enrollment(enrollments: DataFrame, min_shared: int = 20) -> DataFrame:
+    """Course pairs with at least ``min_shared`` common learners, with support and lift.
+
+    Pairs are formed per learner from that learner's distinct courses, so a
+    learner contributes at most C(catalogue, 2) pairs however many enrollment rows
+    they have; pair counts are reduced map-side before the shuffle.
+    """
+    pairs_src = enrollments.select("learner_id", "course_id").dropDuplicates()
+    sizes = pairs_src.groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
+    n_learners = pairs_src.select("learner_id").distinct().count()
+    a = pairs_src.select("learner_id", F.col("course_id").alias("course_a"))
+    b = pairs_src.select("learner_id", F.col("course_id").alias("course_b"))
+    both = (a.join(b, "learner_id").filter(F.col("course_a") < F.col("course_b"))
+            .groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("n_both"))
+            .filter(F.col("n_both") >= min_shared))
+    sa = broadcast_if_small(sizes.select(F.col("course_id").alias("course_a"), F.col("n").alias("n_a")))
+    sb = broadcast_if_small(sizes.select(F.col("course_id").alias("course_b"), F.col("n").alias("n_b")))
+    return (both.join(sa, "course_a").join(sb, "course_b")
+            .select("course_a", "course_b", "n_both", "n_a", "n_b",
+                    (F.col("n_both") * F.lit(float(n_learners)) / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+
+
+def course_co_enrollment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return co_enrollment(read_table(spark, base_dir, "enrollments"))
+
+
+COURSE_TAG_SIMILARITY_SQL = """
+WITH t AS (SELECT course_id, list_distinct(list_filter(list_transform(tags, lambda x: lower(trim(x, ' 	
+'))),
+                                                        lambda x: x IS NOT NULL)) AS s
+           FROM courses),
+t2 AS (SELECT * FROM t WHERE len(s) > 0),
+p AS (SELECT a.course_id AS course_a, b.course_id AS course_b,
+             len(list_intersect(a.s, b.s)) AS n_shared,
+             len(list_intersect(a.s, b.s)) / (len(a.s) + len(b.s) - len(list_intersect(a.s, b.s))) AS jaccard
+      FROM t2 a JOIN t2 b ON a.course_id < b.course_id)
+SELECT course_a, course_b, CAST(n_shared AS INTEGER) AS n_shared, jaccard FROM p WHERE jaccard >= 0.5
+"""
+
+
+def tag_similarity(courses: DataFrame, threshold: float = 0.5) -> DataFrame:
+    tags = F.array_distinct(F.transform(F.array_compact("tags"), lambda t: norm_code(t)))
+    sets = courses.select("course_id", tags.alias("tag_set"))
+    pairs = jaccard_pairs(sets, "course_id", "tag_set", threshold)
+    return pairs.select(F.col("id_a").alias("course_a"), F.col("id_b").alias("course_b"), "n_shared", "jaccard")
+
+
+def course_tag_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tag_similarity(read_table(spark, base_dir, "courses"))

@@ -66,6 +66,8 @@ CASES = [
     (forum.forum_reply_depth, forum.FORUM_REPLY_DEPTH_SQL),
     (forum.collapse_double_posts, forum.COLLAPSE_DOUBLE_POSTS_SQL),
     (forum.forum_plain_text, forum.FORUM_PLAIN_TEXT_SQL),
+    (courses.course_co_enrollment, courses.COURSE_CO_ENROLLMENT_SQL),
+    (courses.course_tag_similarity, courses.COURSE_TAG_SIMILARITY_SQL),
 ]
 
 # Jobs whose p-value DuckDB cannot compute: every other column is compared.
