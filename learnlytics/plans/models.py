@@ -218,9 +218,10 @@ def rating_model(ratings: DataFrame, enrollments: DataFrame, courses: DataFrame,
     alternating grouped averages; the learner's grade in the course (implicit
     feedback from enrollments) adjusts the prediction through a fitted slope.
 
-    Test set: latest ratings (stars 1 to 5) whose rating_id ends in 0.
+    Only ratings with stars 1 to 5 take part; of those, each learner's latest
+    rating of a course.  Test set: those whose rating_id ends in 0.
     """
-    latest = latest_ratings(ratings).filter(F.col("stars").between(1, 5))
+    latest = latest_ratings(ratings.filter(F.col("stars").between(1, 5)))
     grades = (enrollments.groupBy("learner_id", "course_id")
               .agg(F.max("final_grade").alias("grade"), F.max(F.col("completed").cast("int")).alias("done")))
     data = cut_lineage(latest.join(grades, ["learner_id", "course_id"], "left")
