@@ -1,9 +1,13 @@
 """Gap-based sessionization: a new session starts where the gap to the previous
 event of the same key exceeds a threshold.
 
-The batch form is a window over each key ordered by time (``lag`` to find
-session starts, a running ``max`` to carry the start forward).  Events with the
-same timestamp have a gap of zero and share a session.
+The window runs per (key, UTC day), never over a key's whole history, so a very
+busy key (a load-test account) is spread over as many tasks as it has days.
+Sessions that cross midnight are stitched with a second, small window over one
+row per (key, day): the first event of a day continues the previous session when
+it follows the last event of the key's previous active day within the gap, and a
+day without a session start of its own carries the previous day's last start.
+Events with the same timestamp have a gap of zero and share a session.
 """
 
 from __future__ import annotations
@@ -11,13 +15,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnlytics.functions.time import epoch_day
+
 
 def gap_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """Add ``session_start``: the first timestamp of the row's session."""
-    w = Window.partitionBy(key).orderBy(ts)
-    prev = F.lag(ts).over(w)
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(prev)
-    starts = events.withColumn("_new", prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (starts.withColumn("session_start", F.max(F.when(F.col("_new"), F.col(ts))).over(upto))
-            .drop("_new"))
+    gap_us = F.lit(gap_seconds * 1_000_000)
+    in_day = Window.partitionBy(key, "_day").orderBy(ts)
+    prev = F.lag(ts).over(in_day)
+    rows = (events.withColumn("_day", epoch_day(ts))
+            .withColumn("_inner", prev.isNotNull() & (F.unix_micros(F.col(ts)) - F.unix_micros(prev) > gap_us)))
+
+    # one row per (key, day): does the day's first event start a session, and
+    # which start is current at the end of the day
+    days = (rows.groupBy(key, "_day")
+            .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                 F.max(F.when(F.col("_inner"), F.col(ts))).alias("_inner_last")))
+    by_day = Window.partitionBy(key).orderBy("_day")
+    prev_last = F.lag("_last").over(by_day)
+    days = days.withColumn("_first_new", prev_last.isNull()
+                           | (F.unix_micros(F.col("_first")) - F.unix_micros(prev_last) > gap_us))
+    own_last = F.coalesce(F.col("_inner_last"), F.when(F.col("_first_new"), F.col("_first")))
+    carried = F.last(own_last, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    days = (days.withColumn("_carried", carried)
+            .withColumn("_day_start", F.when(F.col("_first_new"), F.col("_first"))
+                        .otherwise(F.lag("_carried").over(by_day)))
+            .select(key, "_day", "_day_start"))
+
+    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner_start = F.max(F.when(F.col("_inner"), F.col(ts))).over(upto)
+    return (rows.join(days, [key, "_day"])
+            .withColumn("session_start", F.coalesce(inner_start, F.col("_day_start")))
+            .drop("_day", "_inner", "_day_start"))

@@ -1,0 +1,55 @@
+"""Gap sessionization runs its window per (key, day) and stitches sessions across
+midnight; it must give the same sessions as one sorted pass over each key."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+from pyspark.sql import types as T
+
+from learnlytics.operators.sessions import gap_sessions
+
+GAP = 30 * 60
+
+
+def _brute_force(rows):
+    out = {}
+    for key in {k for k, _ in rows}:
+        times = sorted(t for k, t in rows if k == key)
+        start, prev = None, None
+        for t in times:
+            if prev is None or (t - prev).total_seconds() > GAP:
+                start = t
+            out.setdefault((key, t), set()).add(start)
+            prev = t
+    return out
+
+
+def test_sessions_match_one_pass_per_key(spark):
+    base = dt.datetime(2024, 3, 1, 22, 0, 0)
+    rows = []
+    # one session crossing midnight: 23:50 and 00:10
+    rows += [("a", base + dt.timedelta(minutes=110)), ("a", base + dt.timedelta(minutes=130))]
+    # a session running for three days with an event every 20 minutes
+    rows += [("b", base + dt.timedelta(minutes=20 * i)) for i in range(220)]
+    # gap of exactly the threshold continues; one second more starts a new session
+    rows += [("c", base), ("c", base + dt.timedelta(seconds=GAP)),
+             ("c", base + dt.timedelta(seconds=2 * GAP + 1))]
+    # repeated timestamps and a lone event after an idle day
+    rows += [("d", base), ("d", base), ("d", base + dt.timedelta(days=2))]
+    # a session starting late in the day that carries through a day with no start
+    rows += [("e", base + dt.timedelta(minutes=115)), ("e", base + dt.timedelta(minutes=140)),
+             ("e", base + dt.timedelta(hours=20)), ("e", base + dt.timedelta(hours=20, minutes=25))]
+    rng = random.Random(7)
+    t = base
+    for _ in range(400):
+        t += dt.timedelta(seconds=rng.choice([0, 60, 900, GAP, GAP + 1, 7200, 86400]))
+        rows.append(("f", t))
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("ts", T.TimestampType())])
+    got = gap_sessions(spark.createDataFrame(rows, schema), "k", "ts", GAP).collect()
+    expected = _brute_force(rows)
+    assert len(got) == len(rows)
+    for r in got:
+        assert expected[(r["k"], r["ts"])] == {r["session_start"]}
