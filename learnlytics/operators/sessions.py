@@ -1,49 +1,61 @@
 """Gap-based sessionization: a new session starts where the gap to the previous
 event of the same key exceeds a threshold.
 
-The window runs per (key, UTC day), never over a key's whole history, so a very
-busy key (a load-test account) is spread over as many tasks as it has days.
-Sessions that cross midnight are stitched with a second, small window over one
-row per (key, day): the first event of a day continues the previous session when
-it follows the last event of the key's previous active day within the gap, and a
-day without a session start of its own carries the previous day's last start.
-Events with the same timestamp have a gap of zero and share a session.
+The window runs per (key, UTC hour), never over a key's whole history, so a very
+busy key (a load-test account, a bot reposting one text) is spread over as many
+tasks as it has active hours.  Sessions that cross an hour boundary are stitched
+with a second, small window over one row per (key, hour): the first event of an
+hour continues the previous session when it follows the last event of the key's
+previous active hour within the gap, and an hour without a session start of its
+own carries the previous hour's last start.  Events with the same timestamp have
+a gap of zero and share a session.  Keys may be null; null keys form one group,
+as in a SQL ``PARTITION BY``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.functions.time import epoch_day
+from learnlytics.functions.time import MICROS_PER_HOUR
+
 
+def gap_sessions(events: DataFrame, key, ts: str, gap_seconds: int) -> DataFrame:
+    """Add ``session_start``: the first timestamp of the row's session.
 
-def gap_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
-    """Add ``session_start``: the first timestamp of the row's session."""
+    ``key`` is a column name or a list of them.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     gap_us = F.lit(gap_seconds * 1_000_000)
-    in_day = Window.partitionBy(key, "_day").orderBy(ts)
-    prev = F.lag(ts).over(in_day)
-    rows = (events.withColumn("_day", epoch_day(ts))
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy(ts)
+    prev = F.lag(ts).over(in_hour)
+    rows = (events.withColumn("_hour", F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_HOUR))
             .withColumn("_inner", prev.isNotNull() & (F.unix_micros(F.col(ts)) - F.unix_micros(prev) > gap_us)))
 
-    # one row per (key, day): does the day's first event start a session, and
-    # which start is current at the end of the day
-    days = (rows.groupBy(key, "_day")
-            .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
-                 F.max(F.when(F.col("_inner"), F.col(ts))).alias("_inner_last")))
-    by_day = Window.partitionBy(key).orderBy("_day")
-    prev_last = F.lag("_last").over(by_day)
-    days = days.withColumn("_first_new", prev_last.isNull()
-                           | (F.unix_micros(F.col("_first")) - F.unix_micros(prev_last) > gap_us))
+    # one row per (key, hour): does the hour's first event start a session, and
+    # which start is current at the end of the hour
+    hours = (rows.groupBy(*keys, "_hour")
+             .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                  F.max(F.when(F.col("_inner"), F.col(ts))).alias("_inner_last")))
+    by_hour = Window.partitionBy(*keys).orderBy("_hour")
+    prev_last = F.lag("_last").over(by_hour)
+    hours = hours.withColumn("_first_new", prev_last.isNull()
+                             | (F.unix_micros(F.col("_first")) - F.unix_micros(prev_last) > gap_us))
     own_last = F.coalesce(F.col("_inner_last"), F.when(F.col("_first_new"), F.col("_first")))
-    carried = F.last(own_last, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    days = (days.withColumn("_carried", carried)
-            .withColumn("_day_start", F.when(F.col("_first_new"), F.col("_first"))
-                        .otherwise(F.lag("_carried").over(by_day)))
-            .select(key, "_day", "_day_start"))
-
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.last(own_last, ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, 0))
+    hours = (hours.withColumn("_carried", carried)
+             .withColumn("_hour_start", F.when(F.col("_first_new"), F.col("_first"))
+                         .otherwise(F.lag("_carried").over(by_hour)))
+             .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                     F.col("_hour").alias("_h"), "_hour_start"))
+
+    upto = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner_start = F.max(F.when(F.col("_inner"), F.col(ts))).over(upto)
-    return (rows.join(days, [key, "_day"])
-            .withColumn("session_start", F.coalesce(inner_start, F.col("_day_start")))
-            .drop("_day", "_inner", "_day_start"))
+    match = reduce(lambda a, b: a & b,
+                   [rows[k].eqNullSafe(hours[f"_k{i}"]) for i, k in enumerate(keys)],
+                   rows["_hour"] == hours["_h"])
+    return (rows.withColumn("_in", inner_start).join(hours, match)
+            .withColumn("session_start", F.coalesce(F.col("_in"), F.col("_hour_start")))
+            .drop("_hour", "_inner", "_in", "_h", "_hour_start", *[f"_k{i}" for i in range(len(keys))]))

@@ -3,13 +3,14 @@ duplicates and text cleanup for sharing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.functions.text import (EMAIL_PATTERN, ENTITY_PATTERN, PHONE_PATTERN, TAG_PATTERN,
                                         count_matches, strip_html)
 from learnlytics.functions.time import seconds_between
 from learnlytics.operators.graph import pagerank, tree_depth
+from learnlytics.operators.sessions import gap_sessions
 from learnlytics.operators.similarity import exact_jaccard, minhash_candidates
 from learnlytics.session import new_run_dir
 from learnlytics.sources import read_table
@@ -106,15 +107,31 @@ FROM r
 
 
 def double_posts(posts: DataFrame, window_s: int = 60) -> DataFrame:
-    # a group is one learner's identical text in one course: small by nature
-    w = Window.partitionBy("learner_id", "course_id", "title", "body").orderBy("posted_ts", "post_id")
-    prev = F.lag("posted_ts").over(w)
-    dup = (F.col("body").isNotNull() & prev.isNotNull()
-           & (F.unix_micros(F.col("posted_ts")) - F.unix_micros(prev) <= F.lit(window_s * 1_000_000)))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = posts.withColumn("is_duplicate", dup)
-    return flagged.select("post_id", F.last(F.when(~F.col("is_duplicate"), F.col("post_id")), ignorenulls=True)
-                          .over(upto).alias("canonical_post_id"), "is_duplicate")
+    """Flag posts that repeat the same learner's same text in the same course within
+    ``window_s`` seconds of the previous copy; each run of copies points at its
+    first post.
+
+    A run is a gap session over the identical text, so a bot posting one text all
+    day is cut by hour like any busy key.  The first post of a run is the one with
+    the smallest id at the run's first instant.  Posts without a body or time are
+    never duplicates.
+    """
+    keys = ["learner_id", "course_id", "title", "body"]
+    has = F.col("body").isNotNull() & F.col("posted_ts").isNotNull()
+    runs = gap_sessions(posts.filter(has).select(*keys, "posted_ts", "post_id"), keys, "posted_ts", window_s)
+    firsts = (runs.filter(F.col("posted_ts") == F.col("session_start"))
+              .groupBy(*keys, "session_start").agg(F.min("post_id").alias("canonical_post_id"))
+              .select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("session_start").alias("_start"),
+                      "canonical_post_id"))
+    same_run = runs["session_start"] == firsts["_start"]
+    for k in keys:
+        same_run = same_run & runs[k].eqNullSafe(firsts[f"_{k}"])
+    tagged = (runs.join(firsts, same_run)
+              .select("post_id", "canonical_post_id",
+                      (~F.col("post_id").eqNullSafe(F.col("canonical_post_id"))).alias("is_duplicate")))
+    alone = posts.filter(~has).select("post_id", F.col("post_id").alias("canonical_post_id"),
+                                      F.lit(False).alias("is_duplicate"))
+    return tagged.unionByName(alone)
 
 
 def collapse_double_posts(spark: SparkSession, base_dir: str) -> DataFrame:
