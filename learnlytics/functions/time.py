@@ -43,6 +43,11 @@ def epoch_day(c) -> Column:
     return F.floor(F.unix_micros(_col(c)) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
+def epoch_hour(c) -> Column:
+    """Whole UTC hours since the epoch."""
+    return F.floor(F.unix_micros(_col(c)) / MICROS_PER_HOUR)
+
+
 def utc_date(c) -> Column:
     return F.date_from_unix_date(epoch_day(c))
 

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.functions.time import MICROS_PER_HOUR
+from learnlytics.functions.time import epoch_hour
 
 
 def gap_sessions(events: DataFrame, key, ts: str, gap_seconds: int) -> DataFrame:
@@ -31,7 +31,7 @@ def gap_sessions(events: DataFrame, key, ts: str, gap_seconds: int) -> DataFrame
     gap_us = F.lit(gap_seconds * 1_000_000)
     in_hour = Window.partitionBy(*keys, "_hour").orderBy(ts)
     prev = F.lag(ts).over(in_hour)
-    rows = (events.withColumn("_hour", F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_HOUR))
+    rows = (events.withColumn("_hour", epoch_hour(ts))
             .withColumn("_inner", prev.isNotNull() & (F.unix_micros(F.col(ts)) - F.unix_micros(prev) > gap_us)))
 
     # one row per (key, hour): does the hour's first event start a session, and

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from learnlytics.functions.prep import (ACTION_TYPES, VIDEO_ACTIONS, clean_events, earliest_delivery, is_video,
                                         plausible_duration)
 from learnlytics.functions.text import norm_code
-from learnlytics.functions.time import (SPAN_FIRST_DAY, SPAN_LAST_DAY, epoch_day, in_span,
+from learnlytics.functions.time import (SPAN_FIRST_DAY, SPAN_LAST_DAY, epoch_day, epoch_hour, in_span,
                                         iso_weekday, seconds_between, utc_date, utc_hour, week_monday)
 from learnlytics.operators.joins import broadcast_if_small
 from learnlytics.operators.quantiles import exact_quantiles
@@ -341,24 +341,43 @@ FROM f JOIN enrollments e USING (enroll_id)
 def first_quiz(events: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Earliest quiz submission at or after each enrollment of the same learner and course.
 
-    An as-of lookup without pairing rows: enrollments and submissions are put in
-    one stream per (learner, course); scanning it from the latest instant back,
-    the running minimum of submission times seen so far is the answer for each
-    enrollment.  A submission at the very instant of an enrollment sorts first,
-    so it counts.
+    An as-of lookup without pairing rows, cut by UTC hour so a very busy learner
+    and course spreads over many tasks.  First, enrollments and submissions of one
+    (learner, course, hour) are put in one stream; scanning it from the latest
+    instant back, the running minimum of submission times is the answer within the
+    enrollment's hour.  A submission at the very instant of an enrollment sorts
+    first, so it counts.  Failing that, the answer is the earliest submission of
+    the first later hour that has one: a second scan over one row per active hour
+    of the learner and course.
     """
-    subs = (events.filter(F.col("action_type") == "quiz_submit")
-            .select("learner_id", "course_id", F.col("event_ts").alias("ts"), F.lit(0).alias("kind"),
-                    F.lit(None).cast("long").alias("enroll_id")))
-    enr = enrollments.select("learner_id", "course_id", F.col("enrolled_ts").alias("ts"), F.lit(1).alias("kind"),
-                             "enroll_id")
-    w = (Window.partitionBy("learner_id", "course_id").orderBy(F.desc("ts"), "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = subs.unionByName(enr).withColumn(
-        "first_quiz_ts", F.min(F.when(F.col("kind") == 0, F.col("ts"))).over(w))
-    return (scanned.filter(F.col("kind") == 1)
-            .select("enroll_id", "first_quiz_ts",
-                    (seconds_between("ts", "first_quiz_ts") / 3600.0).alias("hours")))
+    keys = ["learner_id", "course_id"]
+    subs = (events.filter((F.col("action_type") == "quiz_submit") & F.col("learner_id").isNotNull()
+                          & F.col("course_id").isNotNull() & F.col("event_ts").isNotNull())
+            .select(*keys, F.col("event_ts").alias("ts"), epoch_hour("event_ts").alias("_h")))
+    enr = enrollments.select(*keys, F.col("enrolled_ts").alias("ts"), epoch_hour("enrolled_ts").alias("_h"), "enroll_id")
+
+    in_hour = (Window.partitionBy(*keys, "_h").orderBy(F.desc("ts"), "_kind")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    stream = (subs.select(*keys, "ts", "_h", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("enroll_id"))
+              .unionByName(enr.withColumn("_kind", F.lit(1))))
+    same_hour = (stream.withColumn("_a", F.min(F.when(F.col("_kind") == 0, F.col("ts"))).over(in_hour))
+                 .filter(F.col("_kind") == 1).drop("_kind"))
+
+    # enrollments sort before the submissions of their own hour, so the running
+    # minimum at an enrollment covers later hours only
+    later = (Window.partitionBy(*keys).orderBy(F.desc("_h"), "_kind")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sub_hours = subs.groupBy(*keys, "_h").agg(F.min("ts").alias("_m"))
+    hours = (same_hour.withColumn("_kind", F.lit(0)).withColumn("_m", F.lit(None).cast("timestamp"))
+             .unionByName(sub_hours.select(*keys, F.lit(None).cast("timestamp").alias("ts"), "_h",
+                                           F.lit(None).cast("long").alias("enroll_id"),
+                                           F.lit(None).cast("timestamp").alias("_a"),
+                                           F.lit(1).alias("_kind"), "_m")))
+    scanned = (hours.withColumn("_b", F.min(F.when(F.col("_kind") == 1, F.col("_m"))).over(later))
+               .filter(F.col("_kind") == 0)
+               .withColumn("first_quiz_ts", F.when(F.col("ts").isNotNull(), F.coalesce("_a", "_b"))))
+    return scanned.select("enroll_id", "first_quiz_ts",
+                          (seconds_between("ts", "first_quiz_ts") / 3600.0).alias("hours"))
 
 
 def time_to_first_quiz(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,7 +42,10 @@ def conversion_readout(arm_rows: DataFrame, payments: DataFrame, days: int = 14,
                .withColumn("rate", F.col("n_converted") / F.col("n")))
     # two rows: the control figures are carried to the treatment row by a window over both
     whole = Window.partitionBy()
-    c = lambda col: F.max(F.when(F.col("variant") == control, F.col(col))).over(whole)
+
+    def c(col: str):
+        return F.max(F.when(F.col("variant") == control, F.col(col))).over(whole)
+
     pooled = (F.col("n_converted") + c("n_converted")) / (F.col("n") + c("n"))
     se = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / c("n")))
     is_t = F.col("variant") == treatment

@@ -1,5 +1,5 @@
-"""Gap sessionization runs its window per (key, day) and stitches sessions across
-midnight; it must give the same sessions as one sorted pass over each key."""
+"""Gap sessions and the first-quiz lookup run their windows per (key, hour) and
+stitch across hour boundaries; they must match one pass over each whole key."""
 
 from __future__ import annotations
 
@@ -53,3 +53,36 @@ def test_sessions_match_one_pass_per_key(spark):
     assert len(got) == len(rows)
     for r in got:
         assert expected[(r["k"], r["ts"])] == {r["session_start"]}
+
+
+def test_first_quiz_matches_scan_of_all_submissions(spark):
+    from learnlytics.plans.engagement import first_quiz
+
+    base = dt.datetime(2025, 2, 3, 9, 15, 0)
+    rng = random.Random(11)
+    subs = []
+    for learner in ("a", "b", "c"):
+        t = base
+        for _ in range(150):
+            t += dt.timedelta(minutes=rng.choice([0, 5, 50, 70, 600, 3000]))
+            subs.append((learner, rng.choice([1, 2]), t, "quiz_submit"))
+    # another action at the same instants must not count
+    events = subs + [(l, c, t, "video_play") for l, c, t, _ in subs[::7]]
+    enr = [(i, rng.choice("abcd"), rng.choice([1, 2]),
+            base + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 12))) for i in range(200)]
+    # an enrollment at the very instant of a submission, repeated enrollments,
+    # one without a time and one without a learner
+    enr += [(900, subs[40][0], subs[40][1], subs[40][2]), (901, "a", 1, base), (902, "a", 1, base),
+            (903, "a", 1, None), (904, None, 1, base)]
+
+    ev_schema = T.StructType([T.StructField("learner_id", T.StringType()), T.StructField("course_id", T.IntegerType()),
+                              T.StructField("event_ts", T.TimestampType()), T.StructField("action_type", T.StringType())])
+    en_schema = T.StructType([T.StructField("enroll_id", T.LongType()), T.StructField("learner_id", T.StringType()),
+                              T.StructField("course_id", T.IntegerType()), T.StructField("enrolled_ts", T.TimestampType())])
+    got = {r["enroll_id"]: r["first_quiz_ts"]
+           for r in first_quiz(spark.createDataFrame(events, ev_schema), spark.createDataFrame(enr, en_schema)).collect()}
+
+    assert len(got) == len(enr)
+    for eid, learner, course, ts in enr:
+        later = [t for l, c, t, _ in subs if l == learner and c == course and ts is not None and t >= ts]
+        assert got[eid] == (min(later) if later else None), eid
