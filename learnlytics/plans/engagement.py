@@ -399,16 +399,32 @@ FROM s
 """
 
 
-def watch_time_ranks(events: DataFrame) -> DataFrame:
+def watch_time_ranks(events: DataFrame, buckets_per_doubling: int = 32) -> DataFrame:
+    """Rank each learner's video seconds within the course, most first, ties sharing
+    a rank; ``pct`` is (rank - 1) / (learners - 1).
+
+    The rank is 1 + the learners of the course with more seconds.  Seconds fall in
+    fine log-scale buckets, so every learner of a higher bucket has more seconds:
+    the rank is the count of the course's higher buckets (from a small table of
+    course x bucket totals) plus the rank inside the own bucket.  The window runs
+    per (course, bucket), so a flagship course spreads over hundreds of tasks.
+    """
     secs = (events.filter(is_video() & plausible_duration())
-            .groupBy("course_id", "learner_id").agg(F.sum("duration_s").alias("seconds")))
-    # rank = 1 + learners of the course with more seconds; ties share it
-    w = Window.partitionBy("course_id").orderBy(F.desc("seconds"))
-    n = F.count(F.lit(1)).over(Window.partitionBy("course_id"))
-    ranked = secs.withColumn("rank", F.rank().over(w).cast("int")).withColumn("_n", n)
-    return ranked.select("course_id", "learner_id", "seconds", "rank",
+            .groupBy("course_id", "learner_id").agg(F.sum("duration_s").alias("seconds"))
+            .withColumn("_b", F.floor(F.log2(F.col("seconds") + 1) * buckets_per_doubling)))
+    totals = secs.groupBy("course_id", "_b").agg(F.count(F.lit(1)).alias("_m"))
+    higher = Window.partitionBy("course_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (totals.select(F.col("course_id").alias("_c"), F.col("_b").alias("_tb"),
+                            F.coalesce(F.sum("_m").over(higher), F.lit(0)).alias("_above"),
+                            F.sum("_m").over(Window.partitionBy("course_id")).alias("_n")))
+    in_bucket = Window.partitionBy("course_id", "_b").orderBy(F.desc("seconds"))
+    ranked = secs.withColumn("_r", F.rank().over(in_bucket))
+    ranked = ranked.join(broadcast_if_small(totals),
+                         ranked["course_id"].eqNullSafe(totals["_c"]) & (ranked["_b"] == totals["_tb"]))
+    rank = (F.col("_above") + F.col("_r")).cast("int")
+    return ranked.select("course_id", "learner_id", "seconds", rank.alias("rank"),
                          F.when(F.col("_n") == 1, F.lit(0.0))
-                         .otherwise((F.col("rank") - 1) / (F.col("_n") - 1)).alias("pct"))
+                         .otherwise((rank - 1) / (F.col("_n") - 1)).alias("pct"))
 
 
 def watch_time_percentile_rank(spark: SparkSession, base_dir: str) -> DataFrame:
