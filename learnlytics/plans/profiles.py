@@ -92,13 +92,26 @@ FROM h WHERE op IN ('insert', 'update')
 HISTORY_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("valid_to", T.TimestampType())])
 
 
-def history_rows(changes: DataFrame) -> DataFrame:
+def history_rows(changes: DataFrame, block: int = 4096) -> DataFrame:
     """All changes (deletes kept as markers) with ``valid_to`` = next change's time.
 
-    The window orders one learner's changes; a learner has one row per change.
+    The window runs per (learner, block of ``block`` sequence numbers), so a
+    learner with a great many changes spreads over many tasks.  The last change of
+    a block takes the time of the first change of the learner's next block, from a
+    small table with one row per (learner, block).
     """
-    w = Window.partitionBy("learner_id").orderBy("seq")
-    return changes.withColumn("valid_to", F.lead("changed_ts").over(w))
+    rows = changes.withColumn("_blk", F.floor(F.col("seq") / block))
+    w = Window.partitionBy("learner_id", "_blk").orderBy("seq")
+    rows = (rows.withColumn("_next", F.lead("changed_ts").over(w))
+            .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    by_block = Window.partitionBy("learner_id").orderBy("_blk")
+    firsts = (rows.groupBy("learner_id", "_blk").agg(F.min_by("changed_ts", "seq").alias("_first_ts"))
+              .select(F.col("learner_id").alias("_l"), F.col("_blk").alias("_b"),
+                      F.lead("_first_ts").over(by_block).alias("_next_block_ts")))
+    same = rows["learner_id"].eqNullSafe(firsts["_l"]) & rows["_blk"].eqNullSafe(firsts["_b"])
+    return (rows.join(firsts, same)
+            .withColumn("valid_to", F.when(F.col("_last"), F.col("_next_block_ts")).otherwise(F.col("_next")))
+            .drop("_blk", "_next", "_last", "_l", "_b", "_next_block_ts"))
 
 
 def merge_history(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Gap sessions and the first-quiz lookup run their windows per (key, hour) and
-stitch across hour boundaries; they must match one pass over each whole key."""
+"""Windows cut into pieces (per hour, per block of sequence numbers) and stitched
+at the cuts must match one pass over each whole key."""
 
 from __future__ import annotations
 
@@ -86,3 +86,26 @@ def test_first_quiz_matches_scan_of_all_submissions(spark):
     for eid, learner, course, ts in enr:
         later = [t for l, c, t, _ in subs if l == learner and c == course and ts is not None and t >= ts]
         assert got[eid] == (min(later) if later else None), eid
+
+
+def test_history_blocks_match_one_window_per_learner(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from learnlytics.plans.profiles import history_rows
+
+    base = dt.datetime(2025, 5, 1)
+    rng = random.Random(3)
+    rows = []
+    for learner in (1, 2, None):
+        seqs = sorted(rng.sample(range(1, 60), 25))
+        for s in seqs:
+            ts = None if rng.random() < 0.1 else base + dt.timedelta(hours=s)
+            rows.append((learner, s, ts))
+    schema = T.StructType([T.StructField("learner_id", T.LongType()), T.StructField("seq", T.LongType()),
+                           T.StructField("changed_ts", T.TimestampType())])
+    df = spark.createDataFrame(rows, schema)
+    got = {(r["learner_id"], r["seq"]): r["valid_to"] for r in history_rows(df, block=3).collect()}
+    whole = df.withColumn("valid_to", F.lead("changed_ts").over(Window.partitionBy("learner_id").orderBy("seq")))
+    want = {(r["learner_id"], r["seq"]): r["valid_to"] for r in whole.collect()}
+    assert got == want
