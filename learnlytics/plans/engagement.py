@@ -16,8 +16,9 @@ from learnlytics.functions.time import (SPAN_FIRST_DAY, SPAN_LAST_DAY, epoch_day
                                         iso_weekday, seconds_between, utc_date, utc_hour, week_monday)
 from learnlytics.operators.joins import broadcast_if_small
 from learnlytics.operators.quantiles import exact_quantiles
-from learnlytics.operators.sessions import gap_sessions
+from learnlytics.operators.sessions import hour_starts, join_hour_starts, mark_hour_starts
 from learnlytics.sources import read_table
+from learnlytics.sources.sinks import cut_lineage
 
 # DuckDB statement of the clean events, shared by the reference statements below.
 CLEAN_EVENTS_SQL = """
@@ -214,12 +215,30 @@ FROM s GROUP BY learner_id, sid
 
 
 def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    tagged = gap_sessions(events.select("learner_id", "event_ts", "course_id", "action_type"),
-                          "learner_id", "event_ts", gap_minutes * 60)
+    """One row per learner session: a new session starts after ``gap_minutes``
+    without events.
+
+    The events are read once: in-hour session starts are marked per (learner,
+    hour), and the events fold into session fragments, one row per (learner, hour,
+    in-hour start, course), which are kept in the checkpoint folder.  Hours are
+    stitched on one row per (learner, hour), and the fragments of one session
+    merge into its row.
+    """
+    gap = gap_minutes * 60
+    marked = mark_hour_starts(events.select("learner_id", "event_ts", "course_id", "action_type"),
+                              "learner_id", "event_ts", gap)
+    frags = cut_lineage(marked.groupBy("learner_id", "_hour", "_in", "course_id")
+                        .agg(F.min("event_ts").alias("_min"), F.max("event_ts").alias("_max"),
+                             F.count(F.lit(1)).alias("_n"),
+                             F.count_if(F.col("action_type") == "video_complete").alias("_v")))
+    hours = (frags.groupBy("learner_id", "_hour")
+             .agg(F.min("_min").alias("_first"), F.max("_max").alias("_last"), F.max("_in").alias("_inner_last")))
+    tagged = (join_hour_starts(frags, hour_starts(hours, "learner_id", gap), "learner_id")
+              .withColumn("session_start", F.coalesce(F.col("_in"), F.col("_hour_start"))))
     return (tagged.groupBy("learner_id", "session_start")
-            .agg(F.max("event_ts").alias("session_end"), F.count(F.lit(1)).alias("n_events"),
+            .agg(F.max("_max").alias("session_end"), F.sum("_n").alias("n_events"),
                  F.count_distinct("course_id").alias("n_courses"),
-                 F.count_if(F.col("action_type") == "video_complete").alias("n_video_complete")))
+                 F.sum("_v").alias("n_video_complete")))
 
 
 def sessionize_activity(spark: SparkSession, base_dir: str) -> DataFrame:

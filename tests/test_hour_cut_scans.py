@@ -109,3 +109,34 @@ def test_history_blocks_match_one_window_per_learner(spark):
     whole = df.withColumn("valid_to", F.lead("changed_ts").over(Window.partitionBy("learner_id").orderBy("seq")))
     want = {(r["learner_id"], r["seq"]): r["valid_to"] for r in whole.collect()}
     assert got == want
+
+
+def test_session_summaries_match_one_pass_per_key(spark):
+    from collections import Counter
+
+    from learnlytics.plans.engagement import sessions
+
+    base = dt.datetime(2024, 3, 1, 22, 0, 0)
+    rng = random.Random(5)
+    rows = []
+    for learner in ("a", "b"):
+        t = base
+        for _ in range(300):
+            t += dt.timedelta(seconds=rng.choice([0, 60, 900, GAP, GAP + 1, 5000]))
+            rows.append((learner, t, rng.choice([1, 2, None]), rng.choice(["video_complete", "quiz_submit"])))
+    schema = T.StructType([T.StructField("learner_id", T.StringType()), T.StructField("event_ts", T.TimestampType()),
+                           T.StructField("course_id", T.IntegerType()), T.StructField("action_type", T.StringType())])
+    got = {(r["learner_id"], r["session_start"]): r for r in sessions(spark.createDataFrame(rows, schema)).collect()}
+
+    starts = _brute_force([(k, t) for k, t, _, _ in rows])
+    want_n, want_v, want_end, want_courses = Counter(), Counter(), {}, {}
+    for k, t, c, a in rows:
+        (s,) = starts[(k, t)]
+        want_n[(k, s)] += 1
+        want_v[(k, s)] += a == "video_complete"
+        want_end[(k, s)] = max(want_end.get((k, s), t), t)
+        want_courses.setdefault((k, s), set()).update({c} - {None})
+    assert set(got) == set(want_n)
+    for s, r in got.items():
+        assert (r["n_events"], r["n_video_complete"], r["session_end"], r["n_courses"]) == \
+            (want_n[s], want_v[s], want_end[s], len(want_courses[s]))
