@@ -155,15 +155,38 @@ def with_shingles(posts: DataFrame, text: str, out: str, size: int = 5) -> DataF
 
 
 def near_duplicates(posts: DataFrame, threshold: float = 0.7, bands: int = 10, rows: int = 5) -> DataFrame:
-    sets = with_shingles(posts.filter(F.col("body").isNotNull()).select("post_id", "body"), "body", "sh")
-    sets = cut_lineage(sets.select("post_id", "sh"))
-    cand = minhash_candidates(sets, "post_id", "sh", bands, rows)
-    sa = sets.select(F.col("post_id").alias("id_a"), F.col("sh").alias("sa"))
-    sb = sets.select(F.col("post_id").alias("id_b"), F.col("sh").alias("sb"))
+    """Pairs of posts whose 5-word shingle sets have Jaccard similarity at least
+    ``threshold`` (MinHash candidates, each verified exactly).
+
+    Posts with the very same shingle set are grouped first, so MinHash and the
+    exact check run once per distinct set: a text pasted thousands of times costs
+    one signature, not thousands of band collisions.  Pairs inside a group have
+    similarity 1; pairs across two similar groups take the groups' similarity.
+    """
+    # kept once: otherwise each use of ``sh`` repeats the word split inside its lambdas
+    sets = cut_lineage(with_shingles(posts.filter(F.col("body").isNotNull()).select("post_id", "body"), "body", "sh")
+                       .select("post_id", "sh"))
+    members = (sets.filter(F.size("sh") > 0)
+               .select("post_id", F.array_sort("sh").alias("_s"))
+               .withColumn("_h", F.xxhash64("_s")))
+    groups = members.groupBy("_h", "_s").agg(F.min("post_id").alias("rep"))
+    members = cut_lineage(members.join(groups, ["_h", "_s"]).select("post_id", "rep").dropDuplicates())
+    reps = cut_lineage(groups.select(F.col("rep").alias("post_id"), F.col("_s").alias("sh")))
+
+    cand = minhash_candidates(reps, "post_id", "sh", bands, rows)
+    sa = reps.select(F.col("post_id").alias("id_a"), F.col("sh").alias("sa"))
+    sb = reps.select(F.col("post_id").alias("id_b"), F.col("sh").alias("sb"))
     _, jac = exact_jaccard("sa", "sb")
-    return (cand.join(sa, "id_a").join(sb, "id_b")
-            .select(F.col("id_a").alias("post_a"), F.col("id_b").alias("post_b"), jac.alias("jaccard"))
-            .filter(F.col("jaccard") >= threshold))
+    similar = (cand.join(sa, "id_a").join(sb, "id_b").select("id_a", "id_b", jac.alias("jaccard"))
+               .filter(F.col("jaccard") >= threshold))
+
+    ma = members.select(F.col("post_id").alias("x"), F.col("rep").alias("id_a"))
+    mb = members.select(F.col("post_id").alias("y"), F.col("rep").alias("id_b"))
+    across = (similar.join(ma, "id_a").join(mb, "id_b")
+              .select(F.least("x", "y").alias("post_a"), F.greatest("x", "y").alias("post_b"), "jaccard"))
+    within = (ma.join(mb, ma["id_a"] == mb["id_b"]).filter(F.col("x") < F.col("y"))
+              .select(F.col("x").alias("post_a"), F.col("y").alias("post_b"), F.lit(1.0).alias("jaccard")))
+    return across.unionByName(within).filter(F.col("post_a") != F.col("post_b")).distinct()
 
 
 def near_duplicate_posts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,7 +49,10 @@ def test_near_duplicates_match_brute_force(spark):
         8: " ".join(reversed(BASE)),                # same words, other order
         9: " ".join(BASE[:30]),                     # a prefix of the text
     }
-    rows = [(pid, body) for pid, body in bodies.items()]
+    # many copies of one text and of a near copy: pairs inside and across groups
+    bodies.update({pid: " ".join(BASE) for pid in range(10, 15)})
+    bodies.update({pid: " ".join(changed) for pid in (15, 16)})
+    rows = [(pid, body) for pid, body in bodies.items()] + [(3, bodies[3])]  # one row repeated
     posts = spark.createDataFrame(rows, "post_id long, body string")
     got = {(r.post_a, r.post_b): r.jaccard for r in forum.near_duplicates(posts).collect()}
     want = {}
@@ -60,7 +63,7 @@ def test_near_duplicates_match_brute_force(spark):
     for pair, j in got.items():
         assert math.isclose(j, want[pair], rel_tol=1e-12) and j >= 0.7
     assert {p for p, j in want.items() if j >= 0.9} <= set(got)
-    assert (1, 2) in got and (1, 3) in got
+    assert (1, 2) in got and (1, 3) in got and (10, 14) in got and (12, 16) in got
 
 
 # ---------------------------------------------------------------- helper rank
