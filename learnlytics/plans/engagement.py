@@ -373,6 +373,8 @@ def first_quiz(events: DataFrame, enrollments: DataFrame) -> DataFrame:
     subs = (events.filter((F.col("action_type") == "quiz_submit") & F.col("learner_id").isNotNull()
                           & F.col("course_id").isNotNull() & F.col("event_ts").isNotNull())
             .select(*keys, F.col("event_ts").alias("ts"), epoch_hour("event_ts").alias("_h")))
+    # kept once, so the in-hour scan and the per-hour table do not each rescan the events
+    subs = cut_lineage(subs)
     enr = enrollments.select(*keys, F.col("enrolled_ts").alias("ts"), epoch_hour("enrolled_ts").alias("_h"), "enroll_id")
 
     in_hour = (Window.partitionBy(*keys, "_h").orderBy(F.desc("ts"), "_kind")
@@ -428,9 +430,10 @@ def watch_time_ranks(events: DataFrame, buckets_per_doubling: int = 32) -> DataF
     course x bucket totals) plus the rank inside the own bucket.  The window runs
     per (course, bucket), so a flagship course spreads over hundreds of tasks.
     """
-    secs = (events.filter(is_video() & plausible_duration())
-            .groupBy("course_id", "learner_id").agg(F.sum("duration_s").alias("seconds"))
-            .withColumn("_b", F.floor(F.log2(F.col("seconds") + 1) * buckets_per_doubling)))
+    # kept once, so the bucket totals and the ranks do not each rescan the events
+    secs = cut_lineage(events.filter(is_video() & plausible_duration())
+                       .groupBy("course_id", "learner_id").agg(F.sum("duration_s").alias("seconds"))
+                       .withColumn("_b", F.floor(F.log2(F.col("seconds") + 1) * buckets_per_doubling)))
     totals = secs.groupBy("course_id", "_b").agg(F.count(F.lit(1)).alias("_m"))
     higher = Window.partitionBy("course_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     totals = (totals.select(F.col("course_id").alias("_c"), F.col("_b").alias("_tb"),
