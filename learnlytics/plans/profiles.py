@@ -15,7 +15,7 @@ from learnlytics.functions.text import norm_upper, strip_ws
 from learnlytics.functions.time import ts_lit
 from learnlytics.session import new_run_dir
 from learnlytics.sources import read_table
-from learnlytics.sources.sinks import path_exists, read_parquet, replace_table
+from learnlytics.sources.sinks import cut_lineage, path_exists, read_parquet, replace_table
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("learner_id", T.LongType()), T.StructField("seq", T.LongType()),
@@ -100,7 +100,8 @@ def history_rows(changes: DataFrame, block: int = 4096) -> DataFrame:
     a block takes the time of the first change of the learner's next block, from a
     small table with one row per (learner, block).
     """
-    rows = changes.withColumn("_blk", F.floor(F.col("seq") / block))
+    # kept once, so the window and the per-block table do not each rebuild the input
+    rows = cut_lineage(changes.withColumn("_blk", F.floor(F.col("seq") / block)))
     w = Window.partitionBy("learner_id", "_blk").orderBy("seq")
     rows = (rows.withColumn("_next", F.lead("changed_ts").over(w))
             .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
