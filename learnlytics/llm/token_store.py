@@ -2,7 +2,7 @@
 
 A store is a folder with two Parquet tables.  ``frequencies`` has the table shared by all
 blocks.  ``blocks`` has one row for each run of whole documents in ascending id order, of
-about a million tokens: the ids and token counts of its documents, the position of its
+about half a million tokens: the ids and token counts of its documents, the position of its
 first token in the corpus, the compressed stream, its checkpoints, and a checksum of the
 token ids.  Each block decodes on its own.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,27 +25,30 @@ from learnlytics.llm import rans
 from learnlytics.llm.common import read_table, store
 from learnlytics.session import checkpoint_subdir
 
-BLOCK_TOKENS = 1 << 20
-CACHED_PIECES = 600_000
+#: How byte-level tokenizers write a space.
+SPACE = "\u0120"
+BLOCK_TOKENS = 1 << 19
+CACHED_PIECES = 700_000
+CACHED_WORDS = 150_000
 RAW = "part int, block int, offset long, doc_ids array<long>, lengths array<int>, ids binary"
 BLOCKS = ("part int, block int, start long, doc_ids array<long>, lengths array<int>, n_lanes int, stream binary, "
           "states binary, positions array<long>, crc32 long")
 
 
 class _Pieces(dict):
-    """Ids of text pieces as bytes, filled as pieces appear.
+    """Ids of text pieces as bytes, filled with the first ``most`` that appear.
 
     Prose repeats its words, so most of a text is looked up, not encoded.
     """
 
-    def __init__(self, encode):
+    def __init__(self, encode, most: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        ids = self[piece] = self.encode(piece)
+        ids = self.encode(piece)
+        if len(self) < self.most:
+            self[piece] = ids
         return ids
 
 
@@ -68,9 +72,16 @@ class Encoder:
         split = config["pre_tokenizer"] or {}
         self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
                          and config["normalizer"] is None)
-        words = _Pieces(lambda word: np.array([t.id for t in self.tokenizer.model.tokenize(word)], np.uint32).tobytes())
-        pieces = lambda text: b"".join([words[word] for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)])
-        self.first, self.later = _Pieces(pieces), _Pieces(lambda piece: pieces(" " + piece))
+        model = self.tokenizer.model
+        words = _Pieces(lambda word: array("I", [t.id for t in model.tokenize(word)]).tobytes(), CACHED_WORDS)
+        def pieces(text: str, before: str = "") -> bytes:
+            word = text.rstrip(".,")
+            if word.isascii() and word.isalpha():  # by far the most common piece: one word, perhaps with a mark behind it
+                mark = text[len(word):]
+                return words[SPACE * len(before) + word] + (words[mark] if mark else b"")
+            return b"".join([words[part] for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(before + text)])
+
+        self.first, self.later = _Pieces(pieces, CACHED_WORDS), _Pieces(lambda piece: pieces(piece, " "), CACHED_PIECES)
 
     def __call__(self, text: str) -> np.ndarray:
         first, *later = text.split(" ")
