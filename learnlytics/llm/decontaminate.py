@@ -58,7 +58,7 @@ def _table(keys: np.ndarray) -> np.ndarray:
     return table
 
 
-def build_index(items: list[tuple[int, str]], target_recall: float, success: float = 0.42, seed: int = 3) -> list[Repetition]:
+def build_index(items: list[tuple[int, str]], target_recall: float, success: float = 0.3, seed: int = 3) -> list[Repetition]:
     """Enough repetitions for ``target_recall`` if one finds an edited item with probability ``success``."""
     rng = np.random.Generator(np.random.PCG64(seed))
     hashes, bounds, _ = hash_words([text for _, text in items])
