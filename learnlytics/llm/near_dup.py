@@ -23,11 +23,11 @@ from learnlytics.llm.common import read_table, store, text_slices
 from learnlytics.llm.word_hashes import hash_words, mix
 
 SIGNATURE = 64
-TREES = 8
-SMALL_NODE = 12
+TREES = 5
+SMALL_NODE = 32
 #: (tokens that must agree, children) for each node, at the root and below it.
-ROOT, BELOW = (1, 2), (3, 2)
-MOST_LEVELS = 60
+ROOT, BELOW = (1, 2), (8, 8)
+MOST_LEVELS = 40
 
 _RNG = np.random.Generator(np.random.PCG64(41))
 _FACTOR = _RNG.integers(1, 1 << 63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -150,13 +150,17 @@ def _confirm(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, k: int, p
 
 
 def _pairs(rows: DataFrame, large: DataFrame) -> DataFrame:
-    """Pairs to compare: all within small nodes; each document with the node's pivot in large ones."""
-    ids = F.array_sort(F.collect_set("doc_id"))
-    small = rows.join(large, "node", "left_anti").groupBy("node").agg(ids.alias("ids")).filter(F.size("ids") > 1)
-    within = F.flatten(F.transform("ids", lambda a, i: F.transform(
-        F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    star = (rows.join(large, "node").filter(F.col("doc_id") != F.col("pivot"))
-            .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
+    """Pairs to compare: all within small nodes; each document with the node's pivot in large ones.
+
+    Documents already known to be connected are not compared again.
+    """
+    members = F.array_sort(F.collect_set(F.struct("doc_id", "component")))
+    small = rows.join(large, "node", "left_anti").groupBy("node").agg(members.alias("m")).filter(F.size("m") > 1)
+    within = F.flatten(F.transform("m", lambda a, i: F.transform(
+        F.filter(F.slice("m", i + 2, F.size("m")), lambda b: b["component"] != a["component"]),
+        lambda b: F.struct(a["doc_id"].alias("a"), b["doc_id"].alias("b")))))
+    star = (rows.join(large, "node").filter(F.col("component") != F.col("pivot.component"))
+            .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")))
     return small.select(F.explode(within).alias("p")).select("p.a", "p.b").union(star).distinct()
 
 
@@ -176,24 +180,24 @@ def find_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, doc_id:
     chosen = store(every.join(classes.withColumnRenamed("class", "doc_id"), [*keys, "doc_id"]).dropDuplicates(["doc_id"]),
                    "class-signatures")
     roots = F.flatten(F.array(*(_children(F.lit(t), ROOT) for t in range(TREES))))
-    rows = chosen.select("doc_id", F.explode(roots).alias("node"))
+    rows = chosen.select("doc_id", F.col("doc_id").alias("component"), F.explode(roots).alias("node"))
     links = known = None
     for _ in range(MOST_LEVELS):
-        # nodes of one document have nothing to compare and are left behind here
-        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "doc_id"), "doc_id"))
-                                         .getField("doc_id").alias("pivot")).filter("n > 1")
-        nodes = store(nodes, "nodes")
+        # nodes of one document or component have nothing to compare and are left behind here
+        pivot = F.min(F.struct(F.xxhash64("node", "doc_id").alias("order"), "doc_id", "component"))
+        nodes = store(rows.groupBy("node").agg(F.count("*").alias("n"), pivot.alias("pivot"), F.min("component").alias("low"),
+                                               F.max("component").alias("high")).filter("low < high"), "nodes")
         rows = store(rows.join(nodes.select("node"), "node", "left_semi"), "node-rows")
         large = nodes.filter(F.col("n") > SMALL_NODE).select("node", "pivot")
         found = _confirm(_pairs(rows, large), docs, chosen, k, percent)
         links = found if links is None else links.union(found)
         known = components(links, known)
         # nodes whose documents are all connected are done
-        named = (rows.join(large.select("node"), "node").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        named = (rows.drop("component").join(large.select("node"), "node").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .select("node", "doc_id", F.coalesce("component", "doc_id").alias("component")))
         open_nodes = named.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         rows = store(named.join(open_nodes.select("node"), "node", "left_semi").join(chosen.select("doc_id", "sig"), "doc_id")
-                     .select("doc_id", F.explode(_children(F.col("node"), BELOW)).alias("node")), "branches")
+                     .select("doc_id", "component", F.explode(_children(F.col("node"), BELOW)).alias("node")), "branches")
         if not rows.limit(1).count():
             break
     else:
