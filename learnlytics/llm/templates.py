@@ -13,38 +13,44 @@ template.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.common import WORD, read_table, store
+from learnlytics.llm.common import read_table, store
 
 WILDCARD = "<*>"
 
 
-def _masked_words(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(line, F.lit(WORD), 0),
-                       lambda w: F.when(w.rlike("[0-9]"), WILDCARD).otherwise(w))
+def _lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words: int) -> DataFrame:
+    """(doc_id, row, pos, masked, line, leaf): the lines long enough to hold a template, and their place in the tree."""
+    line = F.trim("line")
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ 0-9]*[0-9][^ ]*", WILDCARD)).otherwise(line)
+    gaps = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
+    return (docs.filter(F.col(text).isNotNull())
+            .select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"),
+                    F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+            .select("doc_id", "row", "pos", masked.alias("masked")).withColumn("gaps", gaps).filter(F.col("gaps") >= min_words - 1)
+            .select("doc_id", "row", "pos", "masked", F.xxhash64("masked").alias("line"),
+                    F.xxhash64("gaps", F.substring_index("masked", " ", depth)).alias("leaf")))
 
 
 def find_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", depth: int = 2, min_docs: int = 3,
-                        min_words: int = 5, most_variable: float = 0.25) -> DataFrame:
+                        min_words: int = 5, most_variable: float = 0.25, broadcast_leaves: int = 4_000_000) -> DataFrame:
     """(row, pos): the lines to drop, by document row (hash of id and text) and position from 0.
 
-    A template needs ``min_docs`` documents, ``min_words`` words and at most
-    ``most_variable`` of them variable.
+    A template needs ``min_docs`` documents, ``min_words`` words (as parted by spaces) and
+    at most ``most_variable`` of them variable.  Up to ``broadcast_leaves`` leaves, of 8 bytes
+    each, are sent to every task when lines are read again; beyond that the lines are shuffled.
     """
-    lines = (docs.filter(F.col(text).isNotNull())
-             .select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"),
-                     F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-             .select("doc_id", "row", "pos", _masked_words(F.col("line")).alias("words"))
-             .filter(F.size("words") >= min_words)
-             .select("doc_id", "row", "pos", "words", F.xxhash64("words").alias("line"),
-                     F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf")))
-    lines = store(lines, "template-lines")
-    leaves = (lines.select("leaf", "row").distinct().groupBy("leaf").count().filter(F.col("count") >= min_docs)
-              .select("leaf"))
-    distinct = store(lines.join(leaves, "leaf").groupBy("leaf", "line")
-                     .agg(F.count_distinct("row").alias("docs"), F.min("words").alias("words")), "template-leaves")
+    found = _lines(docs, doc_id, text, depth, min_words)
+    lines = store(found.drop("masked"), "template-lines")
+    leaves = store(lines.select("leaf", "row").distinct().groupBy("leaf").count().filter(F.col("count") >= min_docs)
+                   .select("leaf"), "template-leaves")
+    few = leaves.count() <= broadcast_leaves
+    distinct = store(found.join(F.broadcast(leaves) if few else leaves, "leaf").groupBy("leaf", "line", "row")
+                     .agg(F.min("masked").alias("masked")).groupBy("leaf", "line")
+                     .agg(F.count("*").alias("docs"), F.min("masked").alias("masked"))
+                     .select("leaf", "line", "docs", F.split("masked", " ").alias("words")), "template-candidates")
     words = distinct.select("leaf", "line", "docs", F.posexplode("words").alias("at", "word"))
     support = words.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("support"))
     fixed = (F.col("support") >= min_docs) & (F.col("word") != WILDCARD)
