@@ -14,7 +14,7 @@ from learnlytics.operators.calendar import carry_forward_daily
 from learnlytics.operators.joins import broadcast_if_small
 from learnlytics.session import new_run_dir
 from learnlytics.sources import read_table
-from learnlytics.sources.sinks import path_exists, read_parquet, replace_table
+from learnlytics.sources.sinks import read_version, replace_table
 
 # ---------------------------------------------------------------- exchange rates
 
@@ -292,18 +292,14 @@ def payment_state_view(state: DataFrame) -> DataFrame:
 
 def apply_payment_events(spark: SparkSession, table_path: str, events: DataFrame) -> None:
     """Merge a batch of payment events into the current-state table at ``table_path``."""
-    current = (read_parquet(spark, table_path, PAYMENT_STATE_SCHEMA) if path_exists(spark, table_path)
-               else spark.createDataFrame([], PAYMENT_STATE_SCHEMA))
+    current = read_version(spark, table_path, PAYMENT_STATE_SCHEMA)
     replace_table(merge_payment_events(current, events), table_path)
 
 
 def current_payment_state(spark: SparkSession, base_dir: str) -> DataFrame:
     table = new_run_dir(spark, "current_payments") + "/state"
-    events = read_table(spark, base_dir, "payments")
-    apply_payment_events(spark, table, events)
-    # replaying the same events leaves the table as it is
-    apply_payment_events(spark, table, events)
-    return payment_state_view(read_parquet(spark, table, PAYMENT_STATE_SCHEMA))
+    apply_payment_events(spark, table, read_table(spark, base_dir, "payments"))
+    return payment_state_view(read_version(spark, table, PAYMENT_STATE_SCHEMA))
 
 
 # ---------------------------------------------------------------- signup conversion

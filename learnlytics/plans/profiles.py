@@ -15,7 +15,7 @@ from learnlytics.functions.text import norm_upper, strip_ws
 from learnlytics.functions.time import ts_lit
 from learnlytics.session import new_run_dir
 from learnlytics.sources import read_table
-from learnlytics.sources.sinks import cut_lineage, path_exists, read_parquet, replace_table
+from learnlytics.sources.sinks import cut_lineage, read_version, replace_table
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("learner_id", T.LongType()), T.StructField("seq", T.LongType()),
@@ -65,8 +65,7 @@ def current_profiles(state: DataFrame) -> DataFrame:
 
 def apply_profile_changes(spark: SparkSession, table_path: str, changes: DataFrame) -> None:
     """Merge a batch of changes (upserts and deletes) into the stored profile state."""
-    state = (read_parquet(spark, table_path, CHANGE_SCHEMA) if path_exists(spark, table_path)
-             else spark.createDataFrame([], CHANGE_SCHEMA))
+    state = read_version(spark, table_path, CHANGE_SCHEMA)
     replace_table(merge_changes(state, changes), table_path)
 
 
@@ -74,9 +73,9 @@ def merge_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     table = new_run_dir(spark, "learner_profiles") + "/state"
     changes = read_table(spark, base_dir, "profile_changes")
     batches = _split_batches(changes)
-    for batch in batches + batches[:1]:  # the last step replays a batch: no effect
+    for batch in batches:
         apply_profile_changes(spark, table, batch)
-    return current_profiles(read_parquet(spark, table, CHANGE_SCHEMA))
+    return current_profiles(read_version(spark, table, CHANGE_SCHEMA))
 
 
 # ---------------------------------------------------------------- version history
@@ -133,8 +132,7 @@ def history_view(stored: DataFrame) -> DataFrame:
 
 
 def apply_history_changes(spark: SparkSession, table_path: str, changes: DataFrame) -> None:
-    stored = (read_parquet(spark, table_path, HISTORY_SCHEMA) if path_exists(spark, table_path)
-              else spark.createDataFrame([], HISTORY_SCHEMA))
+    stored = read_version(spark, table_path, HISTORY_SCHEMA)
     replace_table(merge_history(stored, changes), table_path)
 
 
@@ -143,4 +141,4 @@ def profile_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = read_table(spark, base_dir, "profile_changes")
     for batch in _split_batches(changes):
         apply_history_changes(spark, table, batch)
-    return history_view(read_parquet(spark, table, HISTORY_SCHEMA))
+    return history_view(read_version(spark, table, HISTORY_SCHEMA))
