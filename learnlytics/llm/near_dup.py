@@ -26,7 +26,9 @@ SIGNATURE = 64
 TREES = 5
 SMALL_NODE = 32
 #: (tokens that must agree, children) for each node, at the root and below it.
-ROOT, BELOW = (1, 2), (8, 8)
+ROOT, BELOW = (1, 2), (8, 6)
+#: Nodes from which a document branches on at each level.
+PATHS = 4
 MOST_LEVELS = 40
 
 _RNG = np.random.Generator(np.random.PCG64(41))
@@ -196,7 +198,11 @@ def find_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, doc_id:
         named = (rows.drop("component").join(large.select("node"), "node").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                  .select("node", "doc_id", F.coalesce("component", "doc_id").alias("component")))
         open_nodes = named.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        rows = store(named.join(open_nodes.select("node"), "node", "left_semi").join(chosen.select("doc_id", "sig"), "doc_id")
+        # similar documents share most nodes, so each taking its nodes with the lowest hashes leaves them shared ones
+        paths = F.slice(F.sort_array(F.collect_set(F.struct(F.xxhash64("node").alias("order"), "node"))), 1, PATHS)
+        going = (named.join(open_nodes.select("node"), "node", "left_semi").groupBy("doc_id", "component")
+                 .agg(paths.alias("paths")).select("doc_id", "component", F.explode("paths.node").alias("node")))
+        rows = store(going.join(chosen.select("doc_id", "sig"), "doc_id")
                      .select("doc_id", "component", F.explode(_children(F.col("node"), BELOW)).alias("node")), "branches")
         if not rows.limit(1).count():
             break
