@@ -2,21 +2,24 @@
 
 Documents with the very same set of word shingles form one class, and one document
 stands for it.  Each set gets a signature of minwise tokens.  Several independent trees
-then branch the documents: a node picks some positions of the signature, and documents
-with equal tokens there go to the same child.  Similar documents often share a child;
-unrelated ones are soon apart.
-
-Nodes of few documents are compared exhaustively.  In a larger node, all documents are
-compared with one of them.  Its documents branch again, unless the links found so far
-already connect all of them.  So a group of thousands of copies costs a comparison for
-each copy, not for each pair.  All links are confirmed on the full shingle sets.
+then branch the documents: the root by one token, so similar documents mostly share a
+node there and unrelated ones are apart.  A node of too many documents branches several
+times over by further tokens.  Each time, a document follows its path until few enough
+documents share it, so the depth adapts to how common a passage or text is.
+
+Every leaf is compared exhaustively inside one task: first by signatures, to find groups
+that may hold links, then by the full shingle sets of those groups.  Tasks return which
+documents hang together, not pairs, so a group of thousands of copies stays as small as
+its documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.llm.common import read_table, store, text_slices
@@ -24,12 +27,11 @@ from learnlytics.llm.word_hashes import hash_words, mix
 
 SIGNATURE = 64
 TREES = 5
-SMALL_NODE = 32
-#: (tokens that must agree, children) for each node, at the root and below it.
-ROOT, BELOW = (1, 2), (8, 6)
-#: Nodes from which a document branches on at each level.
-PATHS = 4
-MOST_LEVELS = 40
+#: Most documents, and most shingles of them together, that one task compares.
+MOST_DOCS, MOST_SHINGLES = 1024, 1 << 24
+#: Times that a larger node branches, and the numbers of further tokens after which a path may end.
+BRANCHINGS = 4
+DEPTHS = (2, 4, 7, 12, 20, 36, SIGNATURE)
 
 _RNG = np.random.Generator(np.random.PCG64(41))
 _FACTOR = _RNG.integers(1, 1 << 63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,39 +85,157 @@ def _signatures(docs: DataFrame, k: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, key_a long, key_b long, sig array<int>")
 
 
-def _sets(docs: DataFrame, k: int) -> DataFrame:
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each value of the first column, by which the batches are sorted."""
+    held, key = [], None
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if held and keys[a] != key:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            key = keys[a]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def connect(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``n`` documents, the first document that links connect it with.
+
+    ``linked(i, rest)`` tells which documents of ``rest`` (ascending) are linked with i.
+    """
+    first, rest = np.arange(n), np.arange(n)
+    while len(rest):
+        start, rest = rest[0], rest[1:]
+        waiting = [start]
+        while waiting and len(rest):
+            hit = linked(waiting.pop(), rest)
+            first[rest[hit]] = start
+            waiting.extend(rest[hit])
+            rest = rest[~hit]
+    return first
+
+
+def connect_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """``connect`` over links of at least ``percent`` shared shingles; no set is empty."""
+    size = np.array([len(s) for s in sets])
+    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    each = np.split(ids, np.cumsum(size)[:-1])
+    marked = np.zeros(ids.max() + 1, np.int32)
+    held, starts = np.arange(len(sets)), np.cumsum(size) - size
+
+    def linked(i: int, rest: np.ndarray) -> np.ndarray:
+        nonlocal held, ids, starts
+        if 2 * len(rest) < len(held):
+            held, ids = rest, np.concatenate([each[j] for j in rest])
+            starts = np.cumsum(size[rest]) - size[rest]
+        marked[each[i]] = 1
+        shared = np.add.reduceat(marked[ids], starts)[np.searchsorted(held, rest)].astype(np.int64)
+        marked[each[i]] = 0
+        return 100 * shared >= percent * (size[i] + size[rest] - shared)
+
+    return connect(len(sets), linked)
+
+
+def _leaves(chosen: DataFrame) -> DataFrame:
+    """(leaf, doc_id): the documents to compare with each other."""
+    tokens = F.explode(F.array(*(F.struct(F.lit(t).alias("tree"), F.col("sig")[t].alias("token")) for t in range(TREES))))
+    rows = chosen.select("doc_id", "n_shingles", tokens.alias("root")).select(
+        "doc_id", "n_shingles", F.xxhash64("root.tree", "root.token").alias("node"))
+    fits = (F.col("n") <= MOST_DOCS) & (F.col("size") <= MOST_SHINGLES) | (F.col("n") == 2)
+    count = [F.count("*").alias("n"), F.sum("n_shingles").alias("size")]
+    nodes = store(rows.groupBy("node").agg(*count).filter("n > 1").select("node", fits.alias("fits")), "nodes")
+    rows = store(rows.join(nodes, "node"), "node-rows")
+    small = rows.filter("fits").select(F.col("node").alias("leaf"), "doc_id")
+
+    # each branching reads the signature from another place on, as the node decides
+    turn = F.pmod(F.xxhash64("node") + F.col("branching") * (SIGNATURE // BRANCHINGS), F.lit(SIGNATURE)).cast("int")
+    turned = F.concat(F.slice("sig", turn + 1, F.lit(SIGNATURE)), F.slice("sig", F.lit(1), turn))
+    path = F.array(*(F.struct(F.lit(d).alias("depth"), F.xxhash64("node", "branching", F.slice("turned", 1, d)).alias("path"))
+                     for d in DEPTHS))
+    paths = store(rows.filter("not fits").select("node", "doc_id").join(chosen, "doc_id")
+                  .withColumn("branching", F.explode(F.sequence(F.lit(0), F.lit(BRANCHINGS - 1))))
+                  .withColumn("turned", turned)
+                  .select("doc_id", "n_shingles", "node", "branching", F.explode(path).alias("p"))
+                  .select("doc_id", "n_shingles", "node", "branching", "p.*"), "paths")
+    shared = paths.groupBy("path").agg(*count, F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+    # documents of equal signatures have no tokens left to branch by, so they are dealt out
+    parts = F.ceil(F.greatest(F.col("n") / (MOST_DOCS // 2), F.col("size") / (MOST_SHINGLES // 2)))
+    dealt = F.xxhash64("path", F.pmod(F.xxhash64("doc_id"), parts))
+    ends = F.when(fits, F.col("path")).when(F.col("depth") == SIGNATURE, dealt)
+    # one document of each crowded part of the path joins the leaf, which ties the leaves of a large group together
+    large = (paths.join(shared, "path").groupBy("doc_id", "node", "branching")
+             .agg(F.min(F.when(ends.isNotNull(), F.struct("depth", ends.alias("leaf"), "n"))).alias("end"),
+                  F.collect_set(F.when(~fits, F.col("pivot"))).alias("pivots"))
+             .filter("end.n > 1")
+             .select("end.leaf", F.explode(F.array_union(F.array("doc_id"), "pivots")).alias("doc_id")).distinct())
+    return small.union(large)
+
+
+def _candidate_groups(leaves: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """(group, doc_id): documents of a leaf that hang together by similar signatures.
+
+    The least agreement counted as similar lies over five standard deviations below
+    that expected of linked documents.  Leaves with the same group give it once.
+    """
+    share = percent / 100
+    least = int(SIGNATURE * share - 5.5 * (SIGNATURE * share * (1 - share)) ** 0.5)
+
     def run(batches):
+        for leaf in _groups(batches):
+            if len(leaf) < 2:
+                continue
+            ids = leaf["doc_id"].to_numpy()
+            sig = leaf["sig"].combine_chunks().flatten().to_numpy().reshape(-1, SIGNATURE)
+            first = connect(len(ids), lambda i, rest: (sig[rest] == sig[i]).sum(1) >= least)
+            name = np.zeros(len(ids), np.uint64)
+            np.add.at(name, first, mix(ids.astype(np.uint64) + np.uint64(1)))
+            many = np.bincount(first, minlength=len(ids))[first] > 1
+            if many.any():
+                yield pa.RecordBatch.from_arrays([pa.array(name[first][many].view(np.int64)), pa.array(ids[many])],
+                                                 names=["group", "doc_id"])
+
+    rows = leaves.join(chosen.select("doc_id", "sig"), "doc_id").select("leaf", "doc_id", "sig")
+    return rows.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(run, "group long, doc_id long").distinct()
+
+
+def _confirmed(groups: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """(a, b): documents of a group that links between full shingle sets connect."""
+    def read(batches):
         for batch in batches:
             texts, done = [x or "" for x in batch.column(1).to_pylist()], 0
             for a, b in text_slices(texts):
-                sets = shingle_sets(texts[a:b], k)
-                offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, b - a), pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))],
-                    names=["doc_id", "shingles"])
+                sets = [s.tobytes() for s in shingle_sets(texts[a:b], k)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, b - a), batch.column(2).slice(done, b - a),
+                                                  pa.array(sets, pa.binary())], names=["doc_id", "groups", "shingles"])
                 done = b
 
-    return docs.mapInArrow(run, "doc_id long, shingles array<long>")
-
+    def run(batches):
+        for group in _groups(batches):
+            ids = group["doc_id"].to_numpy()
+            first = connect_sets([np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]], percent)
+            tied = ids != ids[first]
+            if tied.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first][tied]), pa.array(ids[tied])], names=["a", "b"])
 
-def _children(node: Column, shape: tuple[int, int]) -> Column:
-    """The child nodes of a row with ``sig`` in ``node``; rows of one node look at the same positions."""
-    agree, children = shape
-    token = lambda c, j: F.element_at("sig", (F.pmod(F.xxhash64(node, F.lit(c), F.lit(j)), F.lit(SIGNATURE)) + 1).cast("int"))
-    return F.array(*(F.xxhash64(node, F.lit(c), *(token(c, j) for j in range(agree))) for c in range(children)))
+    needed = groups.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
+    sets = docs.join(needed, "doc_id").select("doc_id", "text", "groups").mapInArrow(
+        read, "doc_id long, groups array<long>, shingles binary")
+    return (sets.filter(F.length("shingles") > 0).select(F.explode("groups").alias("group"), "doc_id", "shingles")
+            .repartition("group").sortWithinPartitions("group", "doc_id").mapInArrow(run, "a long, b long"))
 
 
-def components(links: DataFrame, start: DataFrame | None = None) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that the links (a, b) connect each of their ids with.
 
-    ``start`` has components known from a part of the links.  Each round takes the
-    smallest component among the neighbours, then that component's own.
+    Each round takes the smallest component among the neighbours, then that component's own.
     """
     both = store(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     state = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("id"), F.least("a", "low").alias("component"))
-    if start is not None:
-        state = (state.join(start.withColumnRenamed("component", "known"), "id", "left")
-                 .select("id", F.least("component", "known").alias("component")))
     state = store(state, "components")
     while True:
         near = (both.join(state.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id"))
@@ -130,42 +250,6 @@ def components(links: DataFrame, start: DataFrame | None = None) -> DataFrame:
             return state
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough.
-
-    Pairs whose signatures agree far less than similar sets' would are left out first:
-    the bound lies over five standard deviations below the expected agreement.
-    """
-    share = percent / 100
-    least = int(SIGNATURE * share - 5.5 * (SIGNATURE * share * (1 - share)) ** 0.5)
-    sig = signatures.select("doc_id", "sig")
-    close = (pairs.join(sig.select(F.col("doc_id").alias("a"), F.col("sig").alias("sig_a")), "a")
-             .join(sig.select(F.col("doc_id").alias("b"), F.col("sig").alias("sig_b")), "b")
-             .filter(F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda same: same)) >= least))
-    close = store(close.select("a", "b"), "close-pairs")
-    needed = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = store(_sets(docs.join(needed, "doc_id", "left_semi"), k), "shingle-sets")
-    both = (close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return store(both.filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), "links")
-
-
-def _pairs(rows: DataFrame, large: DataFrame) -> DataFrame:
-    """Pairs to compare: all within small nodes; each document with the node's pivot in large ones.
-
-    Documents already known to be connected are not compared again.
-    """
-    members = F.array_sort(F.collect_set(F.struct("doc_id", "component")))
-    small = rows.join(large, "node", "left_anti").groupBy("node").agg(members.alias("m")).filter(F.size("m") > 1)
-    within = F.flatten(F.transform("m", lambda a, i: F.transform(
-        F.filter(F.slice("m", i + 2, F.size("m")), lambda b: b["component"] != a["component"]),
-        lambda b: F.struct(a["doc_id"].alias("a"), b["doc_id"].alias("b")))))
-    star = (rows.join(large, "node").filter(F.col("component") != F.col("pivot.component"))
-            .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")))
-    return small.select(F.explode(within).alias("p")).select("p.a", "p.b").union(star).distinct()
-
-
 def find_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, doc_id: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
@@ -179,35 +263,10 @@ def find_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, doc_id:
     every = store(_signatures(docs, k), "signatures")
     keys = ["n_shingles", "key_a", "key_b"]
     classes = store(every.filter("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("class")), "classes")
-    chosen = store(every.join(classes.withColumnRenamed("class", "doc_id"), [*keys, "doc_id"]).dropDuplicates(["doc_id"]),
-                   "class-signatures")
-    roots = F.flatten(F.array(*(_children(F.lit(t), ROOT) for t in range(TREES))))
-    rows = chosen.select("doc_id", F.col("doc_id").alias("component"), F.explode(roots).alias("node"))
-    links = known = None
-    for _ in range(MOST_LEVELS):
-        # nodes of one document or component have nothing to compare and are left behind here
-        pivot = F.min(F.struct(F.xxhash64("node", "doc_id").alias("order"), "doc_id", "component"))
-        nodes = store(rows.groupBy("node").agg(F.count("*").alias("n"), pivot.alias("pivot"), F.min("component").alias("low"),
-                                               F.max("component").alias("high")).filter("low < high"), "nodes")
-        rows = store(rows.join(nodes.select("node"), "node", "left_semi"), "node-rows")
-        large = nodes.filter(F.col("n") > SMALL_NODE).select("node", "pivot")
-        found = _confirm(_pairs(rows, large), docs, chosen, k, percent)
-        links = found if links is None else links.union(found)
-        known = components(links, known)
-        # nodes whose documents are all connected are done
-        named = (rows.drop("component").join(large.select("node"), "node").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                 .select("node", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-        open_nodes = named.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        # similar documents share most nodes, so each taking its nodes with the lowest hashes leaves them shared ones
-        paths = F.slice(F.sort_array(F.collect_set(F.struct(F.xxhash64("node").alias("order"), "node"))), 1, PATHS)
-        going = (named.join(open_nodes.select("node"), "node", "left_semi").groupBy("doc_id", "component")
-                 .agg(paths.alias("paths")).select("doc_id", "component", F.explode("paths.node").alias("node")))
-        rows = store(going.join(chosen.select("doc_id", "sig"), "doc_id")
-                     .select("doc_id", "component", F.explode(_children(F.col("node"), BELOW)).alias("node")), "branches")
-        if not rows.limit(1).count():
-            break
-    else:
-        raise RuntimeError(f"documents are still not apart after {MOST_LEVELS} levels")
+    chosen = store(every.join(classes.withColumnRenamed("class", "doc_id"), [*keys, "doc_id"]).dropDuplicates(["doc_id"])
+                   .select("doc_id", "n_shingles", "sig"), "class-signatures")
+    groups = store(_candidate_groups(_leaves(chosen), chosen, percent), "candidate-groups")
+    known = components(store(_confirmed(groups, docs, k, percent), "links"))
     of_class = (classes.join(known.withColumnRenamed("id", "class"), "class", "left")
                 .select(*keys, F.coalesce("component", "class").alias("component")))
     component = F.coalesce("component", "doc_id")
