@@ -29,6 +29,8 @@ SIGNATURE = 64
 TREES = 5
 #: Most documents, and most shingles of them together, that one task compares.
 MOST_DOCS, MOST_SHINGLES = 1024, 1 << 24
+#: Bits of the bitmap that marks documents whose text is read again (16 MB).
+MARKS = 1 << 27
 #: Times that a larger node branches, and the numbers of further tokens after which a path may end.
 BRANCHINGS = 4
 DEPTHS = (2, 4, 7, 12, 20, 36, SIGNATURE)
@@ -155,27 +157,41 @@ def _leaves(chosen: DataFrame) -> DataFrame:
     # each branching reads the signature from another place on, as the node decides
     turn = F.pmod(F.xxhash64("node") + F.col("branching") * (SIGNATURE // BRANCHINGS), F.lit(SIGNATURE)).cast("int")
     turned = F.concat(F.slice("sig", turn + 1, F.lit(SIGNATURE)), F.slice("sig", F.lit(1), turn))
-    path = F.array(*(F.struct(F.lit(d).alias("depth"), F.xxhash64("node", "branching", F.slice("turned", 1, d)).alias("path"))
-                     for d in DEPTHS))
     paths = store(rows.filter("not fits").select("node", "doc_id").join(chosen, "doc_id")
                   .withColumn("branching", F.explode(F.sequence(F.lit(0), F.lit(BRANCHINGS - 1))))
                   .withColumn("turned", turned)
-                  .select("doc_id", "n_shingles", "node", "branching", F.explode(path).alias("p"))
-                  .select("doc_id", "n_shingles", "node", "branching", "p.*"), "paths")
-    shared = paths.groupBy("path").agg(*count, F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+                  .select("doc_id", "n_shingles", F.xxhash64("node", "branching").alias("branch"),
+                          F.array(*(F.xxhash64("node", "branching", F.slice("turned", 1, d)) for d in DEPTHS)).alias("paths")), "paths")
+    steps = paths.select("doc_id", "n_shingles", "branch", F.posexplode("paths").alias("step", "path"))
+    crowded = store(steps.groupBy("path").agg(*count, F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+                    .filter(~fits), "crowded-paths")
+    passed = (steps.join(crowded, "path").groupBy("doc_id", "branch")
+              .agg(F.max(F.struct("step", "n", "size")).alias("last"), F.array_sort(F.collect_set("pivot")).alias("pivots")))
     # documents of equal signatures have no tokens left to branch by, so they are dealt out
-    parts = F.ceil(F.greatest(F.col("n") / (MOST_DOCS // 2), F.col("size") / (MOST_SHINGLES // 2)))
-    dealt = F.xxhash64("path", F.pmod(F.xxhash64("doc_id"), parts))
-    ends = F.when(fits, F.col("path")).when(F.col("depth") == SIGNATURE, dealt)
+    parts = F.ceil(F.greatest(F.col("last.n") / (MOST_DOCS // 2), F.col("last.size") / (MOST_SHINGLES // 2)))
+    leaf = (F.when(F.col("last.step") == len(DEPTHS) - 1, F.xxhash64(F.element_at("paths", -1), F.pmod(F.xxhash64("doc_id"), parts)))
+            .otherwise(F.get("paths", F.coalesce(F.col("last.step") + 1, F.lit(0)))))
     # one document of each crowded part of the path joins the leaf, which ties the leaves of a large group together
-    large = (paths.join(shared, "path").groupBy("doc_id", "node", "branching")
-             .agg(F.min(F.when(ends.isNotNull(), F.struct("depth", ends.alias("leaf"), "n"))).alias("end"),
-                  F.collect_set(F.when(~fits, F.col("pivot"))).alias("pivots"))
-             .filter("end.n > 1")
-             .select("end.leaf", F.explode(F.array_union(F.array("doc_id"), "pivots")).alias("doc_id")).distinct())
+    large = (paths.join(passed, ["doc_id", "branch"], "left").groupBy(leaf.alias("leaf"))
+             .agg(F.collect_set("doc_id").alias("docs"), F.first("pivots").alias("pivots")).filter(F.size("docs") > 1)
+             .select("leaf", F.explode(F.array_union("docs", F.coalesce("pivots", F.array().cast("array<long>")))).alias("doc_id")))
     return small.union(large)
 
 
+def _likely_in(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id may be in ``needed``: all that are, and few others.
+
+    The ids are marked in a bitmap of ``MARKS`` bits, which travels to every task, so the
+    texts of most other documents stay out of the shuffle.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    part, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    bitmap = needed.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return (docs.join(F.broadcast(bitmap), part == F.col("_part"))
+            .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns))
+
+
 def _candidate_groups(leaves: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
     """(group, doc_id): documents of a leaf that hang together by similar signatures.
 
@@ -223,7 +239,7 @@ def _confirmed(groups: DataFrame, docs: DataFrame, k: int, percent: int) -> Data
                 yield pa.RecordBatch.from_arrays([pa.array(ids[first][tied]), pa.array(ids[tied])], names=["a", "b"])
 
     needed = groups.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
-    sets = docs.join(needed, "doc_id").select("doc_id", "text", "groups").mapInArrow(
+    sets = _likely_in(docs, needed).join(needed, "doc_id").select("doc_id", "text", "groups").mapInArrow(
         read, "doc_id long, groups array<long>, shingles binary")
     return (sets.filter(F.length("shingles") > 0).select(F.explode("groups").alias("group"), "doc_id", "shingles")
             .repartition("group").sortWithinPartitions("group", "doc_id").mapInArrow(run, "a long, b long"))
