@@ -143,6 +143,16 @@ def connect_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return connect(len(sets), linked)
 
 
+def _with_pivots(rows: DataFrame) -> DataFrame:
+    """(leaf, doc_id) of leaves of several documents.
+
+    One document of each crowded part of the path, the pivot, joins the leaf.  That ties
+    the leaves of a large group together.
+    """
+    return (rows.groupBy("leaf").agg(F.collect_set("doc_id").alias("docs"), F.first("pivots").alias("pivots"))
+            .filter(F.size("docs") > 1).select("leaf", F.explode(F.array_union("docs", "pivots")).alias("doc_id")))
+
+
 def _leaves(chosen: DataFrame) -> DataFrame:
     """(leaf, doc_id): the documents to compare with each other."""
     tokens = F.explode(F.array(*(F.struct(F.lit(t).alias("tree"), F.col("sig")[t].alias("token")) for t in range(TREES))))
@@ -155,27 +165,27 @@ def _leaves(chosen: DataFrame) -> DataFrame:
     small = rows.filter("fits").select(F.col("node").alias("leaf"), "doc_id")
 
     # each branching reads the signature from another place on, as the node decides
-    turn = F.pmod(F.xxhash64("node") + F.col("branching") * (SIGNATURE // BRANCHINGS), F.lit(SIGNATURE)).cast("int")
+    start = F.pmod(F.xxhash64("node"), F.lit(SIGNATURE)) + F.col("branching") * (SIGNATURE // BRANCHINGS)
+    turn = (start % SIGNATURE).cast("int")
     turned = F.concat(F.slice("sig", turn + 1, F.lit(SIGNATURE)), F.slice("sig", F.lit(1), turn))
-    paths = store(rows.filter("not fits").select("node", "doc_id").join(chosen, "doc_id")
+    going = store(rows.filter("not fits").select("node", "doc_id").join(chosen, "doc_id")
                   .withColumn("branching", F.explode(F.sequence(F.lit(0), F.lit(BRANCHINGS - 1))))
                   .withColumn("turned", turned)
-                  .select("doc_id", "n_shingles", F.xxhash64("node", "branching").alias("branch"),
+                  .select("doc_id", "n_shingles", F.array().cast("array<long>").alias("pivots"),
                           F.array(*(F.xxhash64("node", "branching", F.slice("turned", 1, d)) for d in DEPTHS)).alias("paths")), "paths")
-    steps = paths.select("doc_id", "n_shingles", "branch", F.posexplode("paths").alias("step", "path"))
-    crowded = store(steps.groupBy("path").agg(*count, F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
-                    .filter(~fits), "crowded-paths")
-    passed = (steps.join(crowded, "path").groupBy("doc_id", "branch")
-              .agg(F.max(F.struct("step", "n", "size")).alias("last"), F.array_sort(F.collect_set("pivot")).alias("pivots")))
+    leaves = small
+    for step in range(len(DEPTHS)):
+        here = going.withColumn("leaf", F.col("paths")[step])
+        crowded = store(here.groupBy("leaf").agg(*count, F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+                        .filter(~fits), "crowded-paths")
+        leaves = leaves.union(_with_pivots(here.join(crowded.select("leaf"), "leaf", "left_anti")))
+        going = store(here.join(crowded, "leaf").withColumn("pivots", F.array_append("pivots", F.col("pivot"))).drop("pivot"), "paths")
+        if going.isEmpty():
+            return leaves
+        last, going = going, going.drop("leaf", "n", "size")
     # documents of equal signatures have no tokens left to branch by, so they are dealt out
-    parts = F.ceil(F.greatest(F.col("last.n") / (MOST_DOCS // 2), F.col("last.size") / (MOST_SHINGLES // 2)))
-    leaf = (F.when(F.col("last.step") == len(DEPTHS) - 1, F.xxhash64(F.element_at("paths", -1), F.pmod(F.xxhash64("doc_id"), parts)))
-            .otherwise(F.get("paths", F.coalesce(F.col("last.step") + 1, F.lit(0)))))
-    # one document of each crowded part of the path joins the leaf, which ties the leaves of a large group together
-    large = (paths.join(passed, ["doc_id", "branch"], "left").groupBy(leaf.alias("leaf"))
-             .agg(F.collect_set("doc_id").alias("docs"), F.first("pivots").alias("pivots")).filter(F.size("docs") > 1)
-             .select("leaf", F.explode(F.array_union("docs", F.coalesce("pivots", F.array().cast("array<long>")))).alias("doc_id")))
-    return small.union(large)
+    parts = F.ceil(F.greatest(F.col("n") / (MOST_DOCS // 2), F.col("size") / (MOST_SHINGLES // 2)))
+    return leaves.union(_with_pivots(last.withColumn("leaf", F.xxhash64("leaf", F.pmod(F.xxhash64("doc_id"), parts)))))
 
 
 def _likely_in(docs: DataFrame, needed: DataFrame) -> DataFrame:
