@@ -22,11 +22,12 @@ from learnlytics.sources.sinks import cut_lineage
 PENDING, DONE, BROKEN = 0, 1, 2
 
 
-def tree_depth(nodes: DataFrame, node: str = "id", parent: str = "parent", max_rounds: int = 64) -> DataFrame:
+def tree_depth(nodes: DataFrame, node: str = "id", parent: str = "parent", max_rounds: int = 30) -> DataFrame:
     """(node, depth, broken, root_id): links followed up to a node without parent.
 
     A chain that reaches a parent missing from ``nodes`` is broken (null depth and
-    root).  Links are assumed to form no cycles; ``max_rounds`` bounds the loop.
+    root).  Each round doubles the reach, so nodes still pending after ``max_rounds``
+    lie on a cycle, which raises an error.
     """
     n = nodes.select(F.col(node).alias("id"), F.col(parent).alias("parent")).dropDuplicates(["id"])
     ids = n.select(F.col("id").alias("parent"), F.lit(True).alias("_present"))
@@ -51,6 +52,8 @@ def tree_depth(nodes: DataFrame, node: str = "id", parent: str = "parent", max_r
             (F.col("dist") + F.col("t_dist")).alias("dist"),
             F.when(F.col("t_status") == DONE, F.col("t_root")).alias("root"))
         state = cut_lineage(state.filter(F.col("status") != PENDING).unionByName(advanced))
+    else:
+        raise ValueError(f"parent links form a cycle: nodes are still pending after {max_rounds} rounds")
     broken = F.col("status") != DONE
     return state.select(F.col("id").alias(node), F.when(~broken, F.col("dist")).cast("int").alias("depth"),
                         broken.alias("broken"), F.when(~broken, F.col("root")).alias("root_id"))
@@ -93,4 +96,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} rounds")
     return ranks.select("node", "rank")

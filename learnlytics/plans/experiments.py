@@ -222,7 +222,7 @@ def level_completion_test(enrollments: DataFrame, courses: DataFrame) -> DataFra
     whole = Window.partitionBy()
     c1, c0, n = F.sum("o1").over(whole), F.sum("o0").over(whole), F.sum("r").over(whole)
     e1, e0 = F.col("r") * c1 / n, F.col("r") * c0 / n
-    cells = o.select("r", ((F.col("o1") - e1) ** 2 / e1 + (F.col("o0") - e0) ** 2 / e0).alias("_x"))
+    cells = o.select("r", (F.try_divide((F.col("o1") - e1) ** 2, e1) + F.try_divide((F.col("o0") - e0) ** 2, e0)).alias("_x"))
     out = cells.agg(F.sum("r").alias("n"), F.sum("_x").alias("chi2"), F.count(F.lit(1)).alias("_k"))
     out = out.select(F.col("n").cast("bigint"), "chi2", (F.col("_k") - 1).cast("int").alias("dof"),
                      F.sqrt(F.col("chi2") / F.col("n")).alias("cramers_v"))

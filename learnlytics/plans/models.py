@@ -130,6 +130,8 @@ def segments(z: DataFrame, k: int = 5, seed: int = 11, max_rounds: int = 100) ->
         assigned = nxt.drop("_prev")
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"learners still change segment after {max_rounds} rounds")
     return assigned.select("learner_id", F.col("segment").cast("int"), "z1", "z2", "z3", "z4")
 
 

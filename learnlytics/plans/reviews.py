@@ -66,7 +66,7 @@ def sentiment_model(ratings: DataFrame, model_dir: str | None = None, seed: int
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=False),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)])
     model = pipe.fit(data.filter(F.col("split") == "train"))
     if model_dir:
