@@ -7,8 +7,8 @@
 * experiment exposures: one arm per learner and experiment, contaminated
   learners (seen in two arms) set apart.
 
-Deduplication uses ``dropDuplicates`` on the table's promised identity columns,
-which Spark plans as a hash aggregate with a map-side partial step.
+Deduplication groups by the table's promised identity columns, with a map-side
+partial step.
 """
 
 from __future__ import annotations
@@ -34,21 +34,29 @@ PAY_STATUS_ORDER = ["failed", "pending", "succeeded", "refunded"]
 def earliest_delivery(rows: DataFrame) -> DataFrame:
     """One row per event_id: the delivery with the smallest ``ingest_ts``.
 
-    A grouped ``min`` over a struct led by ``ingest_ts``: a hash aggregate with a
-    map-side partial step, so repeated deliveries collapse before the shuffle.
+    Rows equal in both are copies, so each column can be picked by itself.  Spark then
+    hashes the events, unless a column is text or nested: those make it sort.
     """
     rest = [c for c in rows.columns if c not in ("event_id", "ingest_ts")]
-    first = F.min(F.struct("ingest_ts", *rest)).alias("_f")
-    return rows.groupBy("event_id").agg(first).select(
-        "event_id", *[F.col(f"_f.{c}").alias(c) for c in rows.columns if c != "event_id"])
+    return (rows.groupBy("event_id")
+            .agg(F.min("ingest_ts").alias("ingest_ts"), *[F.min_by(c, "ingest_ts").alias(c) for c in rest])
+            .select(*rows.columns))
 
 
-def clean_events(activity: DataFrame) -> DataFrame:
-    """Clickstream rows inside the span, action_type normalized, one per event_id
-    (the earliest delivery)."""
-    return earliest_delivery(activity
-                             .filter(in_span("event_ts"))
-                             .withColumn("action_type", norm_code("action_type")))
+def clean_events(activity: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of clickstream rows inside the span, one row per event_id (the earliest delivery).
+
+    ``action_type`` is one of ``ACTION_TYPES``, or 'other'.  It travels as a number, which
+    Spark can aggregate by hashing.
+    """
+    rows = activity.filter(in_span("event_ts"))
+    known = F.array(*[F.lit(a) for a in ACTION_TYPES])
+    if "action_type" in columns:
+        rows = rows.withColumn("action_type", F.array_position(known, norm_code("action_type")).cast("int"))
+    events = earliest_delivery(rows.select("event_id", "ingest_ts", *columns)).select(*columns)
+    if "action_type" in columns:
+        events = events.withColumn("action_type", F.coalesce(F.get(known, F.col("action_type") - 1), F.lit("other")))
+    return events
 
 
 def is_video(action: Column | str = "action_type") -> Column:

@@ -37,6 +37,8 @@ def _gamma_series(a: float, x: float) -> float:
         total += term
         if abs(term) < abs(total) * _EPS:
             break
+    else:
+        raise ArithmeticError(f"no convergence for a={a}, x={x}")
     return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
 
 
@@ -58,6 +60,8 @@ def _gamma_cf(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        raise ArithmeticError(f"no convergence for a={a}, x={x}")
     return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 
 
@@ -99,6 +103,8 @@ def _beta_cf(a: float, b: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        raise ArithmeticError(f"no convergence for a={a}, x={x}")
     return h
 
 

@@ -1,20 +1,12 @@
 """Exact grouped quantiles by linear interpolation, without one task per hot group.
 
-Spark's ``percentile`` keeps every distinct value of a group in one buffer, so a
-group holding a third of a large table would not fit.  ``exact_quantiles``
-instead
-
-1. sketches each group with ``percentile_approx`` (relative rank error
-   ``1/accuracy``) and takes two values that bracket each wanted rank,
-2. counts, per group, the rows below the lower bracket, and keeps only the rows
-   inside the bracket (about ``4/accuracy`` of the group),
-3. numbers that slice and reads the two order statistics around position
-   ``q * (n - 1)``, interpolating between them.
-
-Groups of at most ``small_group`` rows skip the sketch and are sliced whole.
-The result is exact; only steps 2 and 3 shuffle, and only the slice is sorted.
-``percentile_table`` is the one-pass form for values of low cardinality (grades,
-score fractions), where ``percentile`` holds just a few distinct values per group.
+Spark's ``percentile`` keeps every distinct value of a group in one buffer, so a group
+holding a third of a large table would not fit.  ``exact_quantiles`` counts each value of
+a group once, so ties cost nothing, and sums the counts over fine ranges of values.  The
+running sums show which range holds each wanted rank, and only those ranges are sorted.
+
+``percentile_table`` is the one-pass form for values of low cardinality (grades, score
+fractions), where ``percentile`` holds just a few distinct values per group.
 """
 
 from __future__ import annotations
@@ -22,7 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.operators.joins import broadcast_if_small, join_on_keys
+from learnlytics.operators.joins import join_on_keys
+from learnlytics.sources.sinks import cut_lineage
+
+#: Ranges of values for each doubling of 1 + |value|.
+RANGES = 1024
 
 
 def percentile_table(df: DataFrame, keys: list[str], value: str,
@@ -34,51 +30,40 @@ def percentile_table(df: DataFrame, keys: list[str], value: str,
     return df.filter(v.isNotNull()).groupBy(*keys).agg(*aggs)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    accuracy: int = 10_000, small_group: int = 50_000) -> DataFrame:
-    """keys, n, and one column per quantile (exact, linear interpolation)."""
-    names = list(probs)
-    eps = 3.0 / accuracy
-    data = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-
-    # 1. group sizes and brackets around each wanted rank
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, name in enumerate(names):
-        q = probs[name]
-        lo = F.percentile_approx("_v", max(q - eps, 0.0), accuracy) if q - eps > 0 else F.min("_v")
-        hi = F.percentile_approx("_v", min(q + eps, 1.0), accuracy) if q + eps < 1 else F.max("_v")
-        aggs += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
-    sizes = data.groupBy(*keys).agg(*aggs)
-    small = F.col("n") <= F.lit(small_group)
-    bounds = sizes.select(
-        *keys, "n",
-        F.array(*[F.struct(F.lit(i).alias("qi"),
-                           F.when(small, F.lit(float("-inf"))).otherwise(F.col(f"_lo{i}")).alias("lo"),
-                           F.when(small, F.lit(float("inf"))).otherwise(F.col(f"_hi{i}")).alias("hi"))
-                  for i in range(len(names))]).alias("_b"))
-    bounds = broadcast_if_small(bounds)
-
-    # 2. per (group, quantile): rows below the bracket, and the rows inside it
-    tagged = (join_on_keys(data, bounds, keys)
-              .select(*keys, "n", "_v", F.explode("_b").alias("b"))
-              .select(*keys, "n", "_v", "b.qi", "b.lo", "b.hi"))
-    below = (tagged.groupBy(*keys, "qi")
-             .agg(F.sum(F.when(F.col("_v") < F.col("lo"), 1).otherwise(0)).alias("below")))
-    inside = tagged.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-
-    # 3. number the slice and pick the order statistics around q * (n - 1)
-    qarr = F.array(*[F.lit(float(probs[n])) for n in names])
-    w = Window.partitionBy(*keys, "qi").orderBy("_v")
-    ranked = (join_on_keys(inside, below, keys + ["qi"])
-              .withColumn("_pos", F.element_at(qarr, F.col("qi") + 1) * (F.col("n") - 1))
-              .withColumn("_k", F.floor("_pos").cast("long") - F.col("below"))
-              .withColumn("_rn", F.row_number().over(w) - 1)
-              .filter((F.col("_rn") == F.col("_k")) | (F.col("_rn") == F.col("_k") + 1)))
-    picked = (ranked.groupBy(*keys, "qi", "n", "_pos")
-              .agg(F.min_by("_v", "_rn").alias("_a"), F.max_by("_v", "_rn").alias("_c"),
-                   F.count(F.lit(1)).alias("_m"))
-              .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
-              .withColumn("_q", F.when(F.col("_frac") == 0, F.col("_a"))
-                          .otherwise(F.col("_a") + F.col("_frac") * (F.col("_c") - F.col("_a")))))
-    wide = picked.groupBy(*keys, "n").pivot("qi", list(range(len(names)))).agg(F.first("_q"))
-    return wide.select(*keys, "n", *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """keys, n, and one column per quantile (exact, linear interpolation); nulls don't count."""
+    v = F.col("_v")
+    # rises with the value; NaN comes last, as in Spark's order
+    part = F.when(F.isnan(v), F.lit((1 << 63) - 1)).otherwise(
+        (F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * RANGES)).cast("long"))
+    counts = cut_lineage(df.select(*keys, F.col(value).cast("double").alias("_v")).filter(v.isNotNull())
+                         .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_part", part))
+
+    group = Window.partitionBy(*keys)
+    parts = (counts.groupBy(*keys, "_part").agg(F.sum("_c").alias("_m"))
+             .withColumn("n", F.sum("_m").over(group))
+             .withColumn("_before", F.sum("_m").over(group.orderBy("_part")) - F.col("_m")))
+
+    def holds(q: float, step: int, before, size):
+        """Whether the rows after the first ``before`` hold the order statistic below (0) or above (1) the quantile."""
+        rank = F.least(F.floor(F.lit(q) * (F.col("n") - 1)) + step, F.col("n") - 1)
+        return (rank >= before) & (rank < before + size)
+
+    wanted = F.lit(False)
+    for q in probs.values():
+        for step in (0, 1):
+            wanted = wanted | holds(q, step, F.col("_before"), F.col("_m"))
+    rows = join_on_keys(counts, parts.filter(wanted).drop("_m"), keys + ["_part"])
+    rows = rows.withColumn("_at", F.col("_before") - F.col("_c")
+                           + F.sum("_c").over(Window.partitionBy(*keys, "_part").orderBy("_v")))
+
+    picks = [F.max(F.when(holds(q, step, F.col("_at"), F.col("_c")), v)).alias(f"_q{i}_{step}")
+             for i, q in enumerate(probs.values()) for step in (0, 1)]
+    found = rows.groupBy(*keys, "n").agg(*picks)
+
+    def between(i: int, q: float):
+        low, high, position = F.col(f"_q{i}_0"), F.col(f"_q{i}_1"), F.lit(q) * (F.col("n") - 1)
+        share = position - F.floor(position)
+        return F.when(share == 0, low).otherwise(low + share * (high - low))
+
+    return found.select(*keys, "n", *[between(i, q).alias(name) for i, (name, q) in enumerate(probs.items())])

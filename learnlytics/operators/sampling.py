@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.operators.joins import broadcast_if_small
 
 _BUCKETS = 10_000
+_RANGES = 1 << 16
 
 
 def unit_hash(col: str, seed: int) -> Column:
@@ -26,22 +26,18 @@ def stratified_sample(df: DataFrame, stratum: str, id_col: str, fraction: float,
     """Exactly max(1, round_half_up(fraction * n)) rows of each stratum of n rows,
     every subset of that size equally likely, fixed by ``seed``.
 
-    Rows are ordered by a hash of (seed, id) and the smallest ones kept.  Only rows
-    below a per-stratum cut-off (a few standard deviations above the expected
-    k-th hash) are sorted; a stratum with too few rows below its cut-off is redone
-    with all its rows.  So a large stratum is never sorted whole in one task.
+    Rows are ordered by a hash of (seed, id) and the smallest ones kept.  Counts per
+    range of hashes show which ranges are kept whole and which one is cut; rows are
+    ordered inside their range only, so no task sorts a large stratum.
     """
-    u = df.withColumn("_u", unit_hash(id_col, seed))
-    sizes = (u.groupBy(stratum).agg(F.count(F.lit(1)).alias("stratum_size"))
-             .withColumn("_k", F.greatest(F.lit(1), F.floor(F.col("stratum_size") * fraction + 0.5)).cast("long"))
-             .withColumn("_cut", F.least(F.lit(1.0), (F.col("_k") + 6 * F.sqrt("_k") + 20) / F.col("stratum_size"))))
-    sizes = broadcast_if_small(sizes)
-    w = Window.partitionBy(stratum).orderBy("_u", id_col)
-    cand = (u.join(sizes, stratum).filter(F.col("_u") < F.col("_cut"))
-            .withColumn("_r", F.row_number().over(w)))
-    got = cand.groupBy(stratum).agg(F.count(F.lit(1)).alias("_have"))
-    short = sizes.join(got, stratum, "left").filter(F.coalesce("_have", F.lit(0)) < F.col("_k")).select(stratum)
-    redo = (u.join(broadcast_if_small(short), stratum, "left_semi").join(sizes, stratum)
-            .withColumn("_r", F.row_number().over(w)))
-    kept = cand.join(short, stratum, "left_anti").unionByName(redo)
-    return kept.filter(F.col("_r") <= F.col("_k")).drop("_u", "_k", "_cut", "_r")
+    u = df.withColumn("_u", unit_hash(id_col, seed)).withColumn("_range", F.floor(F.col("_u") * _RANGES))
+    whole = Window.partitionBy(stratum)
+    size = F.sum("_m").over(whole)
+    wanted = F.greatest(F.lit(1), F.floor(F.col("stratum_size") * fraction + 0.5))
+    ranges = (u.groupBy(stratum, "_range").agg(F.count(F.lit(1)).alias("_m"))
+              .withColumn("stratum_size", size)
+              .withColumn("_left", wanted - F.sum("_m").over(whole.orderBy("_range")) + F.col("_m"))
+              .filter(F.col("_left") > 0).drop("_m"))
+    rank = F.row_number().over(Window.partitionBy(stratum, "_range").orderBy("_u", id_col))
+    return (u.join(ranges, [stratum, "_range"]).withColumn("_r", rank)
+            .filter(F.col("_r") <= F.col("_left")).drop("_u", "_range", "_left", "_r"))

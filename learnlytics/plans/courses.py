@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.text import norm_code
 from learnlytics.functions.time import SPAN_LAST_DAY, date_lit, epoch_day, seconds_between
-from learnlytics.operators.joins import broadcast_if_small, join_on_keys
+from learnlytics.operators.joins import join_on_keys
 from learnlytics.operators.quantiles import exact_quantiles
 from learnlytics.operators.similarity import jaccard_pairs
 from learnlytics.session import new_run_dir
@@ -194,9 +194,7 @@ GROUP BY 1, 2
 
 def grade_stats(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     graded = (enrollments.filter(F.col("final_grade").isNotNull()).select("course_id", "final_grade")
-              .join(broadcast_if_small(courses.select("course_id", "course_level",
-                                                      norm_code("subject").alias("subject"))),
-                    "course_id"))
+              .join(courses.select("course_id", "course_level", norm_code("subject").alias("subject")), "course_id"))
     keys = ["course_level", "subject"]
     stats = graded.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg("final_grade").alias("mean_grade"),
@@ -228,8 +226,7 @@ def impute_course_mean(enrollments: DataFrame) -> DataFrame:
     means = (enrollments.filter(F.col("completed")).groupBy("course_id")
              .agg(F.avg("final_grade").alias("course_mean")))
     filled = F.coalesce(F.col("final_grade"), F.when(F.col("completed"), F.col("course_mean")))
-    # one mean per course: a small side, broadcast after its size is checked
-    return (enrollments.join(broadcast_if_small(means), "course_id", "left")
+    return (enrollments.join(means, "course_id", "left")
             .select("enroll_id", "course_id", "final_grade", filled.alias("grade_filled"),
                     (F.col("final_grade").isNull() & filled.isNotNull()).alias("imputed")))
 
@@ -353,8 +350,8 @@ def co_enrollment(enrollments: DataFrame, min_shared: int = 20) -> DataFrame:
     both = (a.join(b, "learner_id").filter(F.col("course_a") < F.col("course_b"))
             .groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("n_both"))
             .filter(F.col("n_both") >= min_shared))
-    sa = broadcast_if_small(sizes.select(F.col("course_id").alias("course_a"), F.col("n").alias("n_a")))
-    sb = broadcast_if_small(sizes.select(F.col("course_id").alias("course_b"), F.col("n").alias("n_b")))
+    sa = sizes.select(F.col("course_id").alias("course_a"), F.col("n").alias("n_a"))
+    sb = sizes.select(F.col("course_id").alias("course_b"), F.col("n").alias("n_b"))
     return (both.join(sa, "course_a").join(sb, "course_b")
             .select("course_a", "course_b", "n_both", "n_a", "n_b",
                     (F.col("n_both") * F.lit(float(n_learners)) / (F.col("n_a") * F.col("n_b"))).alias("lift")))
@@ -365,8 +362,7 @@ def course_co_enrollment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 COURSE_TAG_SIMILARITY_SQL = """
-WITH t AS (SELECT course_id, list_distinct(list_filter(list_transform(tags, lambda x: lower(trim(x, ' 	
-'))),
+WITH t AS (SELECT course_id, list_distinct(list_filter(list_transform(tags, lambda x: lower(trim(x, ' \t\n\r'))),
                                                         lambda x: x IS NOT NULL)) AS s
            FROM courses),
 t2 AS (SELECT * FROM t WHERE len(s) > 0),

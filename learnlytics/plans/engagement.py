@@ -14,7 +14,6 @@ from learnlytics.functions.prep import (ACTION_TYPES, VIDEO_ACTIONS, clean_event
 from learnlytics.functions.text import norm_code
 from learnlytics.functions.time import (SPAN_FIRST_DAY, SPAN_LAST_DAY, epoch_day, epoch_hour, in_span,
                                         iso_weekday, seconds_between, utc_date, utc_hour, week_monday)
-from learnlytics.operators.joins import broadcast_if_small
 from learnlytics.operators.quantiles import exact_quantiles
 from learnlytics.operators.sessions import hour_starts, join_hour_starts, mark_hour_starts
 from learnlytics.sources import read_table
@@ -30,8 +29,8 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts) = 1
 """
 
 
-def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_events(read_table(spark, base_dir, "activity"))
+def _clean(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return clean_events(read_table(spark, base_dir, "activity"), *columns)
 
 
 # ---------------------------------------------------------------- calendars of activity
@@ -55,7 +54,7 @@ def weekly_actions(events: DataFrame) -> DataFrame:
 
 
 def weekly_action_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weekly_actions(_clean(spark, base_dir))
+    return weekly_actions(_clean(spark, base_dir, "event_ts", "action_type"))
 
 
 WEEKDAY_HOUR_HEATMAP_SQL = f"""
@@ -77,7 +76,7 @@ def weekday_hour(events: DataFrame) -> DataFrame:
 
 
 def weekday_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weekday_hour(_clean(spark, base_dir))
+    return weekday_hour(_clean(spark, base_dir, "event_ts", "learner_id"))
 
 
 VIDEO_DURATION_HISTOGRAM_SQL = f"""
@@ -107,7 +106,7 @@ def duration_histogram(events: DataFrame) -> DataFrame:
 
 
 def video_duration_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return duration_histogram(_clean(spark, base_dir))
+    return duration_histogram(_clean(spark, base_dir, "action_type", "duration_s", "device"))
 
 
 DAILY_WEEKLY_ACTIVE_LEARNERS_SQL = f"""
@@ -145,7 +144,7 @@ def active_learners(events: DataFrame) -> DataFrame:
 
 
 def daily_weekly_active_learners(spark: SparkSession, base_dir: str) -> DataFrame:
-    return active_learners(_clean(spark, base_dir))
+    return active_learners(_clean(spark, base_dir, "learner_id", "event_ts"))
 
 
 def approx_daily_learners(activity: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -195,7 +194,7 @@ def activity_anomalies(events: DataFrame, window_days: int = 28, threshold: floa
 
 
 def daily_activity_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity_anomalies(_clean(spark, base_dir))
+    return activity_anomalies(_clean(spark, base_dir, "course_id", "event_ts"))
 
 
 # ---------------------------------------------------------------- sessions, streaks, retention
@@ -242,7 +241,7 @@ def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def sessionize_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sessions(_clean(spark, base_dir))
+    return sessions(_clean(spark, base_dir, "learner_id", "event_ts", "course_id", "action_type"))
 
 
 LONGEST_ACTIVITY_STREAK_SQL = f"""
@@ -273,7 +272,7 @@ def streaks(events: DataFrame) -> DataFrame:
 
 
 def longest_activity_streak(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaks(_clean(spark, base_dir))
+    return streaks(_clean(spark, base_dir, "learner_id", "event_ts"))
 
 
 WEEKLY_RETENTION_COHORTS_SQL = f"""
@@ -296,13 +295,13 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
              .groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size")))
     active = (cohorts.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
               .agg(F.count(F.lit(1)).alias("active")))
-    return (active.join(broadcast_if_small(sizes), "cohort_week")
+    return (active.join(sizes, "cohort_week")
             .select("cohort_week", "week_offset", "cohort_size", "active",
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
 
 
 def weekly_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retention_cohorts(_clean(spark, base_dir))
+    return retention_cohorts(_clean(spark, base_dir, "learner_id", "event_ts"))
 
 
 # ---------------------------------------------------------------- funnels and first actions
@@ -341,7 +340,7 @@ def engagement_funnel(events: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 
 def course_engagement_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement_funnel(_clean(spark, base_dir), read_table(spark, base_dir, "enrollments"))
+    return engagement_funnel(_clean(spark, base_dir, "course_id", "learner_id", "action_type"), read_table(spark, base_dir, "enrollments"))
 
 
 TIME_TO_FIRST_QUIZ_SQL = f"""
@@ -402,7 +401,7 @@ def first_quiz(events: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 
 def time_to_first_quiz(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_quiz(_clean(spark, base_dir), read_table(spark, base_dir, "enrollments"))
+    return first_quiz(_clean(spark, base_dir, "learner_id", "course_id", "event_ts", "action_type"), read_table(spark, base_dir, "enrollments"))
 
 
 # ---------------------------------------------------------------- watch time
@@ -441,7 +440,7 @@ def watch_time_ranks(events: DataFrame, buckets_per_doubling: int = 32) -> DataF
                             F.sum("_m").over(Window.partitionBy("course_id")).alias("_n")))
     in_bucket = Window.partitionBy("course_id", "_b").orderBy(F.desc("seconds"))
     ranked = secs.withColumn("_r", F.rank().over(in_bucket))
-    ranked = ranked.join(broadcast_if_small(totals),
+    ranked = ranked.join(totals,
                          ranked["course_id"].eqNullSafe(totals["_c"]) & (ranked["_b"] == totals["_tb"]))
     rank = (F.col("_above") + F.col("_r")).cast("int")
     return ranked.select("course_id", "learner_id", "seconds", rank.alias("rank"),
@@ -450,7 +449,7 @@ def watch_time_ranks(events: DataFrame, buckets_per_doubling: int = 32) -> DataF
 
 
 def watch_time_percentile_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return watch_time_ranks(_clean(spark, base_dir))
+    return watch_time_ranks(_clean(spark, base_dir, "course_id", "learner_id", "action_type", "duration_s"))
 
 
 def watch_time_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -462,7 +461,7 @@ def watch_time_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def watch_time_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return watch_time_quantiles(_clean(spark, base_dir))
+    return watch_time_quantiles(_clean(spark, base_dir, "course_id", "action_type", "duration_s"))
 
 
 DURATION_OUTLIERS_IQR_SQL = """
@@ -486,9 +485,10 @@ def duration_outliers(activity: DataFrame) -> DataFrame:
     """
     v = earliest_delivery(activity.filter(is_video(norm_code("action_type")) & F.col("duration_s").isNotNull())
                           .select("event_id", "ingest_ts", "course_id", "duration_s")).drop("ingest_ts")
+    v = cut_lineage(v)  # read for the quartiles and for the events
     q = exact_quantiles(v, ["course_id"], "duration_s", {"q1": 0.25, "q3": 0.75}).drop("n")
     iqr = F.col("q3") - F.col("q1")
-    return (v.join(broadcast_if_small(q), "course_id")
+    return (v.join(q, "course_id")
             .select("event_id", "course_id", "duration_s", "q1", "q3",
                     ((F.col("duration_s") < F.col("q1") - 1.5 * iqr)
                      | (F.col("duration_s") > F.col("q3") + 1.5 * iqr)).alias("is_outlier")))

@@ -10,7 +10,6 @@ from learnlytics.functions.prep import exposures
 from learnlytics.functions.stats import chi2_sf_udf, normal_p_udf, t_p_udf
 from learnlytics.functions.time import SPAN_END, seconds_between, ts_lit
 from learnlytics.operators.bootstrap import replicate_means
-from learnlytics.operators.joins import broadcast_if_small
 from learnlytics.sources import read_table
 
 # The arms each experiment was designed with; the intended split is equal.
@@ -176,8 +175,7 @@ FROM s
 
 def welch_by_level(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     g = (enrollments.filter(F.col("completed") & F.col("final_grade").isNotNull()).select("course_id", "final_grade")
-         .join(broadcast_if_small(courses.select("course_id", "course_level",
-                                                 (F.col("list_price_usd") > 0).alias("paid"))), "course_id"))
+         .join(courses.select("course_id", "course_level", (F.col("list_price_usd") > 0).alias("paid")), "course_id"))
     x = F.col("final_grade")
     s = g.groupBy("course_level").agg(
         F.count_if("paid").alias("n_paid"), F.count_if(~F.col("paid")).alias("n_free"),
@@ -216,7 +214,7 @@ FROM o, t GROUP BY t.n
 
 def level_completion_test(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     j = (enrollments.select("course_id", "completed")
-         .join(broadcast_if_small(courses.select("course_id", "course_level")), "course_id"))
+         .join(courses.select("course_id", "course_level"), "course_id"))
     o = j.groupBy("course_level").agg(F.count_if("completed").alias("o1"), F.count_if(~F.col("completed")).alias("o0"),
                                       F.count(F.lit(1)).alias("r"))
     whole = Window.partitionBy()
@@ -239,7 +237,7 @@ def level_completion_chi_square(spark: SparkSession, base_dir: str) -> DataFrame
 def bootstrap_interval(enrollments: DataFrame, courses: DataFrame, replicates: int = 1000,
                        seed: int = 7) -> DataFrame:
     g = (enrollments.filter(F.col("completed") & F.col("final_grade").isNotNull()).select("course_id", "final_grade")
-         .join(broadcast_if_small(courses.select("course_id", "course_level")), "course_id"))
+         .join(courses.select("course_id", "course_level"), "course_id"))
     exact = g.groupBy("course_level").agg(F.count(F.lit(1)).alias("n"), F.avg("final_grade").alias("mean"))
     reps = replicate_means(g, "course_level", "final_grade", replicates, seed)
     # at most `replicates` means per level: the exact percentile is cheap here
@@ -282,7 +280,7 @@ def kaplan_meier(enrollments: DataFrame, courses: DataFrame, censor_at: str = SP
     j = (enrollments.select(event.alias("ev"),
                             F.floor(seconds_between("enrolled_ts", end) / 86400.0).cast("int").alias("t"),
                             "course_id")
-         .join(broadcast_if_small(courses.select("course_id", "course_level")), "course_id"))
+         .join(courses.select("course_id", "course_level"), "course_id"))
     g = j.groupBy("course_level", "t").agg(F.count_if("ev").alias("d"), F.count_if(~F.col("ev")).alias("c"),
                                            F.count(F.lit(1)).alias("m"))
     # one row per level and whole day: the windows sort a bounded list

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from learnlytics.functions.prep import clean_events, is_video, plausible_duration, valid_attempts
 from learnlytics.functions.text import norm_upper, strip_ws
 from learnlytics.functions.time import epoch_day
-from learnlytics.operators.joins import broadcast_if_small
-from learnlytics.session import new_run_dir
+from learnlytics.session import new_run_dir, output_root
 from learnlytics.sources import read_table
-from learnlytics.sources.sinks import read_parquet, write_table
+from learnlytics.sources.sinks import read_parquet, read_version, replace_table, write_table
 
 # ---------------------------------------------------------------- clean learners
 
@@ -163,7 +162,7 @@ def snapshot(learners: DataFrame, enrollments: DataFrame, activity: DataFrame, p
     the joins, so all joins are between tables hash-partitioned on the same key."""
     e = enrollments.groupBy("learner_id").agg(F.count(F.lit(1)).alias("n_enrollments"),
                                              F.count_if(F.col("completed")).alias("n_completed"))
-    a = (clean_events(activity).groupBy("learner_id")
+    a = (clean_events(activity, "learner_id", "course_id", "event_ts").groupBy("learner_id")
          .agg(F.count_distinct("course_id").alias("n_courses_active"), F.max("event_ts").alias("last_active_ts")))
     p = (payments.filter(F.col("pay_status") == "succeeded").groupBy("learner_id")
          .agg(F.count_distinct("payment_id").alias("n_paid")))
@@ -176,10 +175,12 @@ def snapshot(learners: DataFrame, enrollments: DataFrame, activity: DataFrame, p
 
 
 def learner_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "learner_snapshot")
-    write_table(snapshot(*[read_table(spark, base_dir, t) for t in
-                           ("learners", "enrollments", "activity", "payments", "forum_posts")]), path)
-    return read_parquet(spark, path)
+    """Replace the published snapshot and return it; its readers keep the earlier one until the new one is complete."""
+    path = f"{output_root(spark)}/learner_snapshot"
+    fresh = snapshot(*[read_table(spark, base_dir, t) for t in
+                       ("learners", "enrollments", "activity", "payments", "forum_posts")])
+    replace_table(fresh, path)
+    return read_version(spark, path, fresh.schema)
 
 
 # ---------------------------------------------------------------- learner x course features
@@ -212,7 +213,7 @@ def course_features(enrollments: DataFrame, activity: DataFrame, quiz_attempts:
     keys = ["learner_id", "course_id"]
     e = enrollments.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_enrollments"),
                                        F.bool_or("completed").alias("completed"))
-    ev = clean_events(activity)
+    ev = clean_events(activity, *keys, "event_ts", "action_type", "duration_s")
     video = F.when(is_video() & plausible_duration(), F.col("duration_s"))
     a = ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events"),
                               F.count_distinct(epoch_day("event_ts")).alias("n_active_days"),
@@ -220,7 +221,7 @@ def course_features(enrollments: DataFrame, activity: DataFrame, quiz_attempts:
     q = quiz_attempts.groupBy(*keys).agg(F.count_distinct("attempt_id").alias("n_attempts"))
     v = valid_attempts(quiz_attempts).groupBy(*keys).agg(F.avg("frac").alias("mean_frac"))
     f = forum_posts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_posts"))
-    c = broadcast_if_small(courses.select("course_id", "course_level", "list_price_usd"))
+    c = courses.select("course_id", "course_level", "list_price_usd")
     out = (e.join(a, keys, "left").join(q, keys, "left").join(v, keys, "left").join(f, keys, "left")
            .join(c, "course_id", "left"))
     return out.select(*keys, "n_enrollments", "completed", zero("n_events"), zero("n_active_days"),

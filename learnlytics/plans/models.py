@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.prep import clean_events, valid_attempts
 from learnlytics.functions.time import SPAN_LAST_DAY, date_lit, epoch_day
-from learnlytics.operators.joins import broadcast_if_small
 from learnlytics.operators.sampling import hash_split
 from learnlytics.plans.courses import latest_ratings
 from learnlytics.plans.learners import course_features
@@ -53,7 +52,7 @@ def fit_completion_model(enrollments: DataFrame, courses: DataFrame, activity: D
     rows = (enrollments.select("enroll_id", "learner_id", "course_id", "completed",
                                F.coalesce("source", F.lit("unknown")).alias("source"))
             .join(feats, ["learner_id", "course_id"], "left")
-            .join(broadcast_if_small(courses.select("course_id", "course_level", "list_price_usd")), "course_id", "left")
+            .join(courses.select("course_id", "course_level", "list_price_usd"), "course_id", "left")
             .withColumn("mean_frac_f", F.coalesce("mean_frac", F.lit(-1.0)))
             .fillna(0, subset=[c for c in NUMERIC_FEATURES if c != "mean_frac_f"])
             .withColumn("label", F.col("completed").cast("double"))
@@ -88,7 +87,7 @@ def completion_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_features(activity: DataFrame, enrollments: DataFrame, quiz_attempts: DataFrame) -> DataFrame:
     """learner_id, z1..z4: log activity, log active days, log enrollments and mean
     score fraction, each standardized over learners with a clean event."""
-    ev = clean_events(activity).groupBy("learner_id").agg(
+    ev = clean_events(activity, "learner_id", "event_ts").groupBy("learner_id").agg(
         F.log1p(F.count(F.lit(1))).alias("x1"), F.log1p(F.count_distinct(epoch_day("event_ts"))).alias("x2"))
     en = enrollments.groupBy("learner_id").agg(F.count(F.lit(1)).alias("_ne"))
     qa = valid_attempts(quiz_attempts).groupBy("learner_id").agg(F.avg("frac").alias("_mf"))
@@ -183,9 +182,9 @@ def recommend(enrollments: DataFrame, ratings: DataFrame, courses: DataFrame, k:
     counts = train.groupBy("course_id").agg(F.count(F.lit(1)).alias("_n"))
     top_n = counts.agg(F.max("_n")).first()[0] or 1
     prior = counts.select("course_id", (F.log1p("_n") / F.log1p(F.lit(top_n))).alias("_pop"))
-    eligible = (recs.join(broadcast_if_small(active.select("course_id")), "course_id", "left_semi")
+    eligible = (recs.join(active.select("course_id"), "course_id", "left_semi")
                 .join(seen, ["learner_id", "course_id"], "left_anti")
-                .join(broadcast_if_small(prior), "course_id", "left")
+                .join(prior, "course_id", "left")
                 .withColumn("score", F.col("score") + popularity_weight * F.coalesce("_pop", F.lit(0.0))))
     # at most the catalogue per learner: the ranking window is bounded
     w = Window.partitionBy("learner_id").orderBy(F.desc("score"), "course_id")
@@ -194,10 +193,10 @@ def recommend(enrollments: DataFrame, ratings: DataFrame, courses: DataFrame, k:
     hits = top.join(held, (top["learner_id"] == held["learner_id"]) & (top["course_id"] == held["held_course"]),
                     "left_semi").count()
     n_held = held.count()
-    popular = (train.join(broadcast_if_small(active.select("course_id")), "course_id", "left_semi")
+    popular = (train.join(active.select("course_id"), "course_id", "left_semi")
                .groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.desc("n"), "course_id").limit(k).select("course_id"))
-    base_hits = held.join(broadcast_if_small(popular.withColumnRenamed("course_id", "held_course")),
+    base_hits = held.join(popular.withColumnRenamed("course_id", "held_course"),
                           "held_course", "left_semi").count()
     metrics = {"hit_rate": hits / n_held if n_held else 0.0,
                "popularity_hit_rate": base_hits / n_held if n_held else 0.0, "n_holdout": float(n_held)}
@@ -237,12 +236,12 @@ def rating_model(ratings: DataFrame, enrollments: DataFrame, courses: DataFrame,
         t = train.join(bu, "learner_id")
         bc = cut_lineage(t.groupBy("course_id").agg(
             (F.sum(F.col("stars_d") - mu - F.col("bu")) / (F.count(F.lit(1)) + lam_course)).alias("bc")))
-        t = train.join(broadcast_if_small(bc), "course_id")
+        t = train.join(bc, "course_id")
         bu = cut_lineage(t.groupBy("learner_id").agg(
             (F.sum(F.col("stars_d") - mu - F.col("bc")) / (F.count(F.lit(1)) + lam_learner)).alias("bu")))
 
     def base(df):
-        return (df.join(bu, "learner_id", "left").join(broadcast_if_small(bc), "course_id", "left")
+        return (df.join(bu, "learner_id", "left").join(bc, "course_id", "left")
                 .withColumn("_b", mu + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bc", F.lit(0.0))))
     # slope of the residual on the centred grade, for pairs with a grade
     resid = base(train).filter(F.col("grade").isNotNull())
@@ -255,7 +254,7 @@ def rating_model(ratings: DataFrame, enrollments: DataFrame, courses: DataFrame,
     pred = test.select("rating_id", "stars", "course_id",
                        F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("_b") + adj)).alias("predicted"))
     course_mean = train.groupBy("course_id").agg(F.avg("stars_d").alias("_cm"))
-    scored = pred.join(broadcast_if_small(course_mean), "course_id", "left").withColumn(
+    scored = pred.join(course_mean, "course_id", "left").withColumn(
         "_baseline", F.coalesce("_cm", F.lit(mu)))
     err = scored.agg(F.sqrt(F.avg((F.col("predicted") - F.col("stars")) ** 2)).alias("rmse"),
                      F.sqrt(F.avg((F.col("_baseline") - F.col("stars")) ** 2)).alias("baseline_rmse")).first()

@@ -11,7 +11,6 @@ from learnlytics.functions.prep import (distinct_payment_rows, final_payment_row
 from learnlytics.functions.text import norm_code, norm_upper
 from learnlytics.functions.time import SPAN_LAST_DAY, date_lit, month_start, utc_date
 from learnlytics.operators.calendar import carry_forward_daily
-from learnlytics.operators.joins import broadcast_if_small
 from learnlytics.session import new_run_dir
 from learnlytics.sources import read_table
 from learnlytics.sources.sinks import read_version, replace_table
@@ -74,9 +73,9 @@ def with_usd(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:
     cal = rate_calendar(fx_rates)
     ends = cal.groupBy("currency").agg(F.max("cal_end").alias("cal_end"))
     rows = rows.withColumn("day", utc_date("updated_ts"))
-    keyed = (rows.join(broadcast_if_small(ends), "currency", "left")
+    keyed = (rows.join(ends, "currency", "left")
              .withColumn("_lookup", F.least("day", "cal_end")))
-    rates = broadcast_if_small(cal.select("currency", F.col("day").alias("_lookup"), "usd_per_unit"))
+    rates = cal.select("currency", F.col("day").alias("_lookup"), "usd_per_unit")
     joined = keyed.join(rates, ["currency", "_lookup"], "left")
     amount = F.col("amount").cast("double")
     usd = (F.when(F.col("currency") == "USD", amount)
@@ -201,7 +200,7 @@ def refund_rates(payments: DataFrame, courses: DataFrame) -> DataFrame:
     per_course = settled.groupBy("course_id").agg(
         F.count(F.lit(1)).alias("n_settled"),
         F.count_if(F.col("pay_status") == "refunded").alias("n_refunded"))
-    return (per_course.join(broadcast_if_small(courses.select("course_id", "title")), "course_id", "left")
+    return (per_course.join(courses.select("course_id", "title"), "course_id", "left")
             .select("course_id", "title", "n_settled", "n_refunded",
                     (F.col("n_refunded") / F.col("n_settled")).alias("refund_rate")))
 

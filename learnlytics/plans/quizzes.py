@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.prep import valid_attempts
 from learnlytics.functions.time import in_span
-from learnlytics.operators.joins import broadcast_if_small
 from learnlytics.operators.quantiles import percentile_table
 from learnlytics.session import new_run_dir
 from learnlytics.sources import read_table
@@ -124,10 +123,10 @@ FROM v JOIN s ON v.course_id = s.course_id AND v.quiz_no = s.quiz_no
 def standardized_scores(quiz_attempts: DataFrame) -> DataFrame:
     v = valid_attempts(quiz_attempts)
     # one row of moments per (course, quiz): reduced with a partial aggregate, then
-    # broadcast back, so a popular course never lands in a single task
+    # joined back, so a popular course never lands in a single task
     moments = (v.groupBy("course_id", "quiz_no")
                .agg(F.avg("frac").alias("_m"), F.stddev_samp("frac").alias("_sd")))
-    return (v.join(broadcast_if_small(moments), ["course_id", "quiz_no"])
+    return (v.join(moments, ["course_id", "quiz_no"])
             .select("attempt_id", "course_id", "quiz_no", "frac",
                     F.when(F.col("_sd").isNotNull() & (F.col("_sd") != 0),
                            (F.col("frac") - F.col("_m")) / F.col("_sd")).alias("z")))

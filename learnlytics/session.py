@@ -68,8 +68,11 @@ def output_root(spark: SparkSession) -> str:
     ``learnlytics.output.dir`` wins when set; otherwise the session's table
     warehouse (``spark.sql.warehouse.dir``), which a cluster points at shared storage.
     """
-    root = spark.conf.get("learnlytics.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    root = (spark.conf.get("learnlytics.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    default = f"{os.getcwd()}/spark-warehouse"  # Spark's choice when nothing is set
+    if not _is_local(spark) and root in (default, f"file:{default}", f"file://{default}"):
+        raise RuntimeError("set learnlytics.output.dir or spark.sql.warehouse.dir to a folder shared by the cluster")
+    return root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -81,8 +84,3 @@ def checkpoint_subdir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder (for streaming state)."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default
