@@ -221,8 +221,11 @@ def forum_plain_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def redacted(posts: DataFrame) -> DataFrame:
-    """Posts with e-mail addresses, then phone numbers, masked in the body."""
+    """Posts with e-mail addresses, then phone numbers, masked in the body (counted there) and in any title."""
     body = F.col("body")
+    if "title" in posts.columns:
+        title = F.regexp_replace("title", EMAIL_PATTERN, "[email]")
+        posts = posts.withColumn("title", F.regexp_replace(title, PHONE_PATTERN, "[phone]"))
     no_email = F.regexp_replace(body, EMAIL_PATTERN, "[email]")
     return (posts.filter(body.isNotNull())
             .withColumn("n_emails", count_matches(body, EMAIL_PATTERN))

@@ -130,6 +130,12 @@ def test_redaction_masks_emails_then_phones(spark):
             assert got[pid] == (text, n_e, n_p), pid
 
 
+def test_redaction_masks_titles(spark):
+    # made up for the test
+    posts = spark.createDataFrame([(1, "ask ann@example.com", "hello")], "post_id long, title string, body string")
+    assert forum.redacted(posts).first()["title"] == "ask [email]"
+
+
 # ---------------------------------------------------------------- review words
 
 def test_top_words_match_brute_force(spark):
