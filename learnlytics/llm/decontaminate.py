@@ -1,20 +1,15 @@
-"""Find benchmark items in documents, also with small edits.
-
-The CGK embedding walks through a word sequence: each step writes the current word and
-moves on by 0 or 1 words, as a random bit of step and word decides.  Two sequences
-within a small edit distance walk in step again soon after each edit, so their
-embeddings have a small Hamming distance.  Each repetition samples a few steps of the
-embedding.  A window of a document is a candidate for an item if all its samples agree
-with those of the item.  The text around a candidate is then compared with the item by
-exact edit distance.
-
-Every word of every document starts a window.  Samples are taken one after another, and
-a window is left as soon as no item has its samples so far, which loses no candidate.
+"""Find benchmark items in documents, also with edits.
+
+Two words of an item that stand next to each other, or one word apart, form a pair.  Each
+pair that a document shares with an item tells where the item would start in the
+document.  A place is a candidate if several pairs agree on it, up to a few words that
+were put in or left out.  A changed word breaks at most four pairs of about twice as many
+as the item has words, so an item keeps enough of them wherever the edits are.  The text
+around a candidate is then compared with the item by exact edit distance.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,77 +19,78 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlytics.llm.common import read_table, text_slices
-from learnlytics.llm.word_hashes import hash_words
+from learnlytics.llm.word_hashes import hash_words, mix
 
-SAMPLES = 5
+#: Largest distance of the two words of a pair.
+APART = 2
+#: Words of a document that are looked up at a time.
+PIECE = 1 << 16
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("distance", T.IntegerType())]))
 
 
 @dataclass
-class Repetition:
-    """Sampled steps, the random bits of the walk, and the items by the samples so far."""
-
-    steps: list[int]
-    salts: np.ndarray
-    prefixes: list[np.ndarray]  # top bits that the items' first 1, 2, ... samples have
-    keys: np.ndarray  # sorted hashes of all samples of an item
-    items: np.ndarray  # the items in that order
-
-
-def _walk(words: np.ndarray, at: np.ndarray, steps: range, salts: np.ndarray) -> np.ndarray:
-    for step in steps:
-        at = at + ((words[at] * salts[step]) >> np.uint64(63)).astype(np.int32)
-    return at
-
-
-def _extend(key: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return key * np.uint64(0x9E3779B97F4A7C15) + word
-
-
-def _table(keys: np.ndarray) -> np.ndarray:
-    """Which values of the 16 top bits occur among ``keys``."""
-    table = np.zeros(1 << 16, bool)
-    table[keys >> np.uint64(48)] = True
-    return table
-
-
-def build_index(items: list[tuple[int, str]], target_recall: float, success: float = 0.3, seed: int = 3) -> list[Repetition]:
-    """Enough repetitions for ``target_recall`` if one finds an edited item with probability ``success``."""
-    rng = np.random.Generator(np.random.PCG64(seed))
-    hashes, bounds, _ = hash_words([text for _, text in items])
-    # a step moves on by half a word on average, so so many steps stay inside the shortest item
-    reach = int(1.5 * np.diff(bounds).min())
-    padded = np.concatenate([hashes, np.zeros(reach + 1, np.uint64)])
-    out = []
-    for _ in range(math.ceil(math.log(1 - target_recall) / math.log(1 - success))):
-        first = int(rng.integers(0, 3))
-        later = sorted(rng.choice(np.arange(first + 1, max(reach, first + SAMPLES)), SAMPLES - 1, replace=False).tolist())
-        steps, salts = [first, *later], rng.integers(1, 1 << 63, later[-1] + 1, np.uint64) * np.uint64(2) + np.uint64(1)
-        at, key, done, prefixes = bounds[:-1], np.zeros(len(items), np.uint64), 0, []
-        for step in steps:
-            at, done = _walk(padded, at, range(done, step), salts), step
-            key = _extend(key, padded[at])
-            prefixes.append(_table(key))
-        order = np.argsort(key, kind="stable")
-        out.append(Repetition(steps, salts, prefixes, key[order], order))
-    return out
+class Index:
+    """The pairs of all items, sorted by hash, and for each item what a candidate needs."""
+
+    keys: np.ndarray
+    items: np.ndarray  # the item of each pair
+    at: np.ndarray  # the place of its first word in the item
+    table: np.ndarray  # which values of the 20 top bits occur among the keys
+    sizes: np.ndarray  # words of each item
+    needed: np.ndarray  # pairs that have to agree on a place
+    slack: np.ndarray  # words by which they may differ
+
 
+def _pairs(words: np.ndarray, apart: int) -> np.ndarray:
+    first, second = words[:max(len(words) - apart, 0)], words[apart:]
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second + np.uint64(apart))
 
-def candidates(words: np.ndarray, index: list[Repetition]) -> set[tuple[int, int]]:
-    """(word position, item) pairs whose samples all agree in some repetition."""
+
+def build_index(items: list[tuple[int, str]]) -> Index:
+    """Index of (id, text) items for ``candidates``.
+
+    An item of n words has 2n - 3 pairs.  With a tenth of n needed, and two at least, an
+    item of 8 words is found with any 2 of them changed, and one of 15 or more with any 2 in 5.
+    """
+    words, bounds, _ = hash_words([text for _, text in items])
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(items)), sizes)
+    keys, first = [], []
+    for apart in range(1, APART + 1):
+        inside = np.flatnonzero(owner[:-apart] == owner[apart:])
+        keys.append(_pairs(words, apart)[inside])
+        first.append(inside)
+    keys, first = np.concatenate(keys), np.concatenate(first)
+    order = np.argsort(keys, kind="stable")
+    keys, first = keys[order], first[order]
+    table = np.zeros(1 << 20, bool)
+    table[keys >> np.uint64(44)] = True
+    return Index(keys, owner[first], first - bounds[owner[first]], table, sizes, np.maximum(2, sizes // 10), 2 + sizes // 5)
+
+
+def candidates(words: np.ndarray, index: Index) -> set[tuple[int, int, int]]:
+    """(position of a shared pair, item, position where the item would start) of all candidates."""
     found = set()
-    reach = max(r.steps[-1] for r in index) + 1
-    padded = np.concatenate([words, np.zeros(reach, np.uint64)])
-    for rep in index:
-        start = at = np.arange(len(words), dtype=np.int32)
-        key, done = np.zeros(len(words), np.uint64), 0
-        for step, table in zip(rep.steps, rep.prefixes):
-            at, done = _walk(padded, at, range(done, step), rep.salts), step
-            key = _extend(key, padded[at])
-            live = np.flatnonzero(table[key >> np.uint64(48)])
-            start, at, key = start[live], at[live], key[live]
-        low, high = np.searchsorted(rep.keys, key), np.searchsorted(rep.keys, key, "right")
-        found.update((int(p), int(i)) for p, a, b in zip(start, low, high) for i in rep.items[a:b])
+    overlap = int((index.sizes + index.slack).max()) * 2
+    for begin in range(0, len(words), PIECE):
+        piece = words[begin:begin + PIECE + overlap]
+        places, pairs = [], []
+        for apart in range(1, APART + 1):
+            key = _pairs(piece, apart)
+            live = np.flatnonzero(index.table[key >> np.uint64(44)])
+            low, high = np.searchsorted(index.keys, key[live]), np.searchsorted(index.keys, key[live], "right")
+            n = high - low
+            places.append(np.repeat(live, n))
+            pairs.append(np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n))
+        place, pair = np.concatenate(places), np.concatenate(pairs)
+        item, start = index.items[pair], place - index.at[pair]
+        order = np.lexsort((start, item))
+        place, item, start = place[order], item[order], start[order]
+        last = np.arange(len(item)) + index.needed[item] - 1
+        here = np.flatnonzero(last < len(item))
+        last = last[here]
+        here = here[(item[last] == item[here]) & (start[last] - start[here] <= index.slack[item[here]])]
+        found.update(zip((place[here] + begin).tolist(), item[here].tolist(), (start[here] + begin).tolist()))
     return found
 
 
@@ -121,11 +117,11 @@ def may_hold(item: str, text: str, edits: int) -> bool:
     """Cheap test before the exact one.
 
     An edit destroys at most three trigrams of the item, so with fewer left the text can't
-    hold it.  A third of the item's words must be there too: with fewer, all samples
-    of a repetition would hardly ever agree, so the search doesn't count on such cases.
+    hold it.  A third of the item's words must be there too, which is less than what the
+    pairs of a candidate count on.
     """
-    words = set(item.split())
-    if 3 * len(words.intersection(text.split())) < len(words):
+    words, there = item.split(), set(text.split())
+    if 3 * sum(w in there for w in words) < len(words):
         return False
     grams = [item[i:i + 3] for i in range(len(item) - 2)]
     return sum(g in text for g in grams) >= len(grams) - 3 * edits
@@ -135,25 +131,26 @@ def _normal(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def _leaks(texts: list[str], items: list[tuple[int, str]], index: list[Repetition], most: float) -> list[list[tuple[int, int]]]:
+def _leaks(texts: list[str], items: list[tuple[int, str]], index: Index, most: float) -> list[list[tuple[int, int]]]:
     out: list[list[tuple[int, int]]] = [[] for _ in texts]
     hashes, bounds, words = hash_words(texts)
     if not words:
         return out
-    near: dict[tuple[int, int], list[int]] = {}
-    for at, item in candidates(hashes, index):
-        near.setdefault((int(np.searchsorted(bounds, at, "right")) - 1, item), []).append(at)
-    for (row, item), places in sorted(near.items()):
+    near: dict[tuple[int, int], set[int]] = {}
+    for at, item, start in candidates(hashes, index):
+        near.setdefault((int(np.searchsorted(bounds, at, "right")) - 1, item), set()).add(start)
+    for (row, item), starts in sorted(near.items()):
         item_id, text = items[item]
-        limit, best, seen = int(most * len(text)), len(text) + 1, -1
-        slack = 2 + int(most * len(text.split()))
-        for at in sorted(places):
-            if at <= seen:
-                continue
-            seen = at + slack  # one stretch of text covers the windows that start next to each other
-            first = max(at - slack, bounds[row])
-            last = min(at + len(text.split()) + 2 * slack, bounds[row + 1])
-            around = _normal(b" ".join(words[first:last]).decode())
+        limit, best = int(most * len(text)), len(text) + 1
+        size, slack = int(index.sizes[item]), 1 + limit // 2  # a word put in costs two edits at least
+        stretches: list[list[int]] = []
+        for start in sorted(starts):
+            if stretches and start <= stretches[-1][1] + slack:
+                stretches[-1][1] = start
+            else:
+                stretches.append([start, start])
+        for first, last in stretches:
+            around = _normal(b" ".join(words[max(first - slack, bounds[row]):min(last + size + slack, bounds[row + 1])]).decode())
             if may_hold(text, around, limit):
                 best = min(best, best_distance(text, around))
         if best <= limit:
@@ -162,12 +159,13 @@ def _leaks(texts: list[str], items: list[tuple[int, str]], index: list[Repetitio
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", leaks: str = "leaks", most_edits: float = 0.2,
-               target_recall: float = 0.999, min_words: int = 8, block_chars: int = 1 << 24) -> DataFrame:
+               min_words: int = 8, block_chars: int = 1 << 24) -> DataFrame:
     """All columns of ``docs`` plus the items found in the text, with their edit distance.
 
     An item is found if some part of the text differs from it by at most ``most_edits``
-    of the item's length, ignoring case and kinds of white space.  ``items`` has item_id
-    and text.  Items under ``min_words`` words, which ordinary prose can hold by chance,
+    of the item's length, ignoring case and kinds of white space.  Wherever the edits
+    are, that holds for up to two changed words in five (one in four if the item has under
+    15 words); small edits spread over more words than that may hide it.  ``items`` has item_id and text.  Items under ``min_words`` words, which ordinary prose can hold by chance,
     and null items are left out.  A null or empty text holds nothing.  Items travel to
     the tasks in blocks of about ``block_chars`` characters, one pass over the documents
     for each block.
@@ -182,11 +180,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", leaks: str
         known = sorted({(r["item_id"], _normal(r["text"])) for r in rows if len(r["text"].split()) >= min_words},
                        key=lambda r: (str(r[0]), r[1]))
         if known:
-            out = _add_leaks(out, at, known, build_index(known, target_recall), most_edits)
+            out = _add_leaks(out, at, known, build_index(known), most_edits)
     return out
 
 
-def _add_leaks(docs: DataFrame, at: int, items: list[tuple[int, str]], index: list[Repetition], most: float) -> DataFrame:
+def _add_leaks(docs: DataFrame, at: int, items: list[tuple[int, str]], index: Index, most: float) -> DataFrame:
     """Append what one block of items finds in column ``at`` to the last column."""
 
     def run(batches):

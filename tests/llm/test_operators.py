@@ -225,6 +225,21 @@ def test_benchmark_items_are_found_with_edits(spark, docs, no_docs):
     assert decontaminate.find_leaks(no_docs, bench).count() == 0
 
 
+def test_benchmark_items_are_found_wherever_the_edits_are():
+    rng = random.Random(8)
+    items = [(i, prose(700 + i, n)) for i, n in enumerate([8, 15, 40, 40, 59] * 8)]
+    index = decontaminate.build_index(items)
+    for pick in (lambda n, k: range(k), lambda n, k: range(n - k, n), lambda n, k: rng.sample(range(n), k)):
+        texts = []
+        for _, text in items:
+            words = text.split()
+            for at in pick(len(words), len(words) // 5):
+                words[at] = "zzzz"
+            texts.append(f"{prose(5, 30)} {' '.join(words)} {prose(6, 30)}")
+        found = decontaminate._leaks(texts, items, index, 0.2)
+        assert all(i in [item for item, _ in leaks] for (i, _), leaks in zip(items, found))
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(2)
     for _ in range(200):
