@@ -4,7 +4,9 @@ First pass: each block of a page is judged by itself.  Blocks inside menus, head
 footers, adverts, forms or comments, and blocks made mostly of links, are boilerplate.
 Long blocks with a usual density of stop words are text.  Second pass: the remaining
 blocks, mostly short ones, take the label of the nearest decided neighbour.  Inside an
-``article`` or ``main`` element, the element itself counts as such a neighbour.
+``article`` or ``main`` element, the element itself counts as such a neighbour.  A page
+with neither such an element nor a block judged as text keeps all its remaining blocks:
+it may have only short paragraphs, or a language whose stop words aren't listed.
 """
 
 from __future__ import annotations
@@ -133,7 +135,12 @@ def main_text(page: str, long_words: int = 12, stop_density: float = 0.15, link_
 
 
 def _settle(labels: list[int], areas: list[int]) -> list[int]:
-    """Give each open block the label of its nearest decided neighbour; a tie is text."""
+    """Give each open block the label of its nearest decided neighbour; a tie is text.
+
+    Without any text to be near to, all open blocks are text.
+    """
+    if GOOD not in labels and not any(area for label, area in zip(labels, areas) if label == OPEN):
+        return [GOOD if label == OPEN else label for label in labels]
     near = []
     for steps in (range(len(labels)), range(len(labels) - 1, -1, -1)):
         seen, distance, out = BAD, len(labels) + 1, {}

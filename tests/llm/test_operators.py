@@ -206,6 +206,9 @@ def test_cutoffs_limit_false_rejections(spark):
     ("<article><p>x</p><div id=comments><p>me too</p></div><form>name<input></form></article>", "x"),
     ("<script>var a='<p>no</p>'</script><p>The story of the man who was in the house and is now on the hill</p>",
      "The story of the man who was in the house and is now on the hill"),
+    ("<nav><a href=/>Home</a></nav><h1>Notes</h1><p>It rained.</p><p>We stayed in.</p><footer>c</footer>", "Notes\nIt rained.\nWe stayed in."),
+    ("<nav>Меню</nav><p>Вчера вечером в городе шёл сильный дождь, и все жители остались дома у окна.</p><p>今天天气很好。</p>",
+     "Вчера вечером в городе шёл сильный дождь, и все жители остались дома у окна.\n今天天气很好。"),
     ("<!-- a --><article>cut <p title='a>b'>off", "cut\noff"), ("", ""), ("<html>", "")])
 def test_main_text(body, text):
     assert html_text.main_text(body) == text
