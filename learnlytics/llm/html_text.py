@@ -11,6 +11,7 @@ it may have only short paragraphs, or a language whose stop words aren't listed.
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from dataclasses import dataclass, field
@@ -35,11 +36,18 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
           "wbr"}
-#: Parts of class, id and role names that mark an element as something other than the article.
+#: Class, id and role names that mark an element as something other than the article.
 BOILERPLATE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                      "consent", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
                      "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share", "sidebar",
                      "social", "sponsor", "sponsored", "subscribe", "widget", "masthead", "complementary", "contentinfo"}
+#: Words that such names are combined with, as in "ad-slot" or "site-footer".  Others change the meaning: "has-sidebar".
+PLACE_NAMES = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "form", "global", "group",
+               "header", "holder", "icons", "inner", "item", "items", "left", "links", "list", "main", "mobile", "outer", "page",
+               "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap", "wrapper"}
+COMMENT_NAMES = {"comment", "comments", "reply", "replies", "disqus"}
+#: Names of elements that hold other articles, or what readers write, in article elements of their own.
+OTHER_ARTICLES = COMMENT_NAMES | {"ad", "ads", "advert", "advertisement", "promo", "promoted", "related", "sponsor", "sponsored"}
 STOP_WORDS = {
     # English
     "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "are", "as", "with", "be", "this", "by", "from", "at",
@@ -51,6 +59,7 @@ STOP_WORDS = {
     "el", "los", "las", "y", "se", "del", "una", "con", "no", "su", "para", "es", "al", "lo", "como", "más", "por", "en", "de"}
 
 GOOD, BAD, OPEN = 1, -1, 0
+WRAPPER, ALWAYS = 1, 2  # boilerplate unless it holds the page's article, and in any case
 
 
 @dataclass
@@ -58,12 +67,21 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     boilerplate: bool = False
+    wrapped: bool = False  # in an article or main element inside an element with a boilerplate name
     area: int = 0
 
 
+@functools.lru_cache(1 << 14)
+def _named(name: str) -> frozenset[str]:
+    """The boilerplate names that a class, id or role name consists of, if it has no other meaning."""
+    parts = {part for part in re.split(r"[^a-z]+", name) if len(part) > 1}
+    marks = parts & (BOILERPLATE_NAMES | COMMENT_NAMES)
+    return frozenset(marks if parts - marks <= PLACE_NAMES else ())
+
+
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with their text in links and the kind of element around them."""
-    found, now, stack = [], Block(), []  # stack: (tag, opens boilerplate, opens a text area)
+    found, now, stack = [], Block(), []  # stack: (tag, kind of boilerplate it opens, text area it opens)
     at, n_areas = 0, 0
 
     def text(raw: str) -> None:
@@ -76,7 +94,9 @@ def blocks(page: str) -> list[Block]:
     def start_block() -> Block:
         if now.parts:
             found.append(now)
-        return Block(boilerplate=any(bad for _, bad, _ in stack), area=max((area for _, _, area in stack), default=0))
+        outside = next((i for i, (_, _, area) in enumerate(stack) if area), 0)
+        return Block(boilerplate=any(bad == ALWAYS or bad and i >= outside for i, (_, bad, _) in enumerate(stack)),
+                     wrapped=any(bad for _, bad, _ in stack[:outside]), area=max((area for _, _, area in stack), default=0))
 
     while match := _MARKUP.search(page, at):
         text(page[at:match.start()])
@@ -101,11 +121,15 @@ def blocks(page: str) -> list[Block]:
                     del stack[last:]
                 elif tag == "p":
                     del stack[(last if last is not None else -1) + 1:]
-            names = {part for m in _NAMED.finditer(attributes) for part in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
+            names = {mark for m in _NAMED.finditer(attributes) for name in "".join(filter(None, m.groups())).lower().split()
+                     for mark in _named(name)}
             in_area = any(area for _, _, area in stack)
-            bad = (tag in BOILERPLATE or tag == "header" and not in_area or bool(_HIDDEN.search(attributes))
-                   or tag not in ("html", "body", *TEXT_AREAS) and bool(names & BOILERPLATE_NAMES)
-                   or tag == "article" and bool(names & {"comment", "comments", "reply"}))
+            bad = 0
+            if (tag in BOILERPLATE or tag == "header" and not in_area or _HIDDEN.search(attributes)
+                    or tag == "article" and names & COMMENT_NAMES):
+                bad = ALWAYS
+            elif tag not in ("html", "body", *TEXT_AREAS) and names & BOILERPLATE_NAMES:
+                bad = ALWAYS if names & OTHER_ARTICLES else WRAPPER
             n_areas += tag in TEXT_AREAS
             stack.append((tag, bad, n_areas if tag in TEXT_AREAS else 0))
         if tag not in INLINE:
@@ -118,14 +142,17 @@ def blocks(page: str) -> list[Block]:
 def main_text(page: str, long_words: int = 12, stop_density: float = 0.15, link_density: float = 0.5) -> str:
     """The article of one page, its blocks joined by line feeds."""
     texts, labels, areas = [], [], []
-    for block in blocks(page):
+    found = blocks(page)
+    # a name around the article is no reason to drop it, unless the page has its article elsewhere
+    elsewhere = any(b.area and not b.boilerplate and not b.wrapped and "".join(b.parts).strip() for b in found)
+    for block in found:
         words = "".join(block.parts).split()
         if not words:
             continue
         line = " ".join(words)
         texts.append(line)
         areas.append(block.area)
-        if block.boilerplate or block.linked > link_density * len(line):
+        if block.boilerplate or block.wrapped and elsewhere or block.linked > link_density * len(line):
             labels.append(BAD)
         elif len(words) >= long_words and sum(w.strip(".,;:!?").lower() in STOP_WORDS for w in words) >= stop_density * len(words):
             labels.append(GOOD)

@@ -209,6 +209,10 @@ def test_cutoffs_limit_false_rejections(spark):
     ("<nav><a href=/>Home</a></nav><h1>Notes</h1><p>It rained.</p><p>We stayed in.</p><footer>c</footer>", "Notes\nIt rained.\nWe stayed in."),
     ("<nav>Меню</nav><p>Вчера вечером в городе шёл сильный дождь, и все жители остались дома у окна.</p><p>今天天气很好。</p>",
      "Вчера вечером в городе шёл сильный дождь, и все жители остались дома у окна.\n今天天气很好。"),
+    ("<div class='has-sidebar'><p>One.</p><div class='elementor-widget'><p>Two.</p></div><div class='site-footer'>c</div></div>", "One.\nTwo."),
+    ("<div class='widget'><article class='post comments-open'><p>One.</p><div class='share'>Send</div></article></div>", "One."),
+    ("<article>One.</article><div class='sidebar'><article>Other news</article></div>", "One."),
+    ("<div><p>One.</p><div class='related-posts'><article>Other news</article></div></div>", "One."),
     ("<!-- a --><article>cut <p title='a>b'>off", "cut\noff"), ("", ""), ("<html>", "")])
 def test_main_text(body, text):
     assert html_text.main_text(body) == text
