@@ -1,11 +1,14 @@
-"""Drop lines that follow a template recurring across documents.
+"""Drop lines that recur across documents, word for word or as a template.
+
+A line that stands word for word in two documents is a repeat, whatever its words are.
+Templates join lines that differ in a few words, which takes more documents to tell.
 
 Lines are sorted into a tree of fixed depth: first by their number of words, then by
 their leading words.  A leaf that few documents reach holds no recurring template.  In
 the other leaves, a word that few documents have at its position is a variable field
 and becomes a wildcard, as does every word with a digit.  Lines equal after that share a
-template.  A template found in several documents is dropped from all but the one with
-the smallest id, so a text that exists only in copies is not lost.
+template.  Repeats and templates are dropped from all documents but the one with the
+smallest id, so a text that exists only in copies is not lost.
 
 Lines travel as hashes.  Their words are read again only for leaves that can hold a
 template.
@@ -22,28 +25,49 @@ WILDCARD = "<*>"
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words: int) -> DataFrame:
-    """(doc_id, row, pos, masked, line, leaf): the lines long enough to hold a template, and their place in the tree."""
+    """(doc_id, row, pos, masked, exact, line, leaf): the lines long enough to count, and their place in the tree.
+
+    ``exact`` is the hash of the line itself, ``line`` that of the masked line.
+    """
     line = F.trim("line")
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ 0-9]*[0-9][^ ]*", WILDCARD)).otherwise(line)
     gaps = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
     return (docs.filter(F.col(text).isNotNull())
             .select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"),
                     F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-            .select("doc_id", "row", "pos", masked.alias("masked")).withColumn("gaps", gaps).filter(F.col("gaps") >= min_words - 1)
-            .select("doc_id", "row", "pos", "masked", F.xxhash64("masked").alias("line"),
+            .select("doc_id", "row", "pos", masked.alias("masked"), F.xxhash64(line).alias("exact"))
+            .withColumn("gaps", gaps).filter(F.col("gaps") >= min_words - 1)
+            .select("doc_id", "row", "pos", "masked", "exact", F.xxhash64("masked").alias("line"),
                     F.xxhash64("gaps", F.substring_index("masked", " ", depth)).alias("leaf")))
 
 
+def _but_first(found: DataFrame, min_docs: int) -> DataFrame:
+    """(row, pos) of what ``min_docs`` documents share by ``template``, without the document of the smallest id."""
+    recurring = (found.groupBy("template", "row").agg(F.min("doc_id").alias("doc_id")).groupBy("template")
+                 .agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "row")).alias("keeper"))
+                 .filter(F.col("docs") >= min_docs))
+    return found.join(recurring, "template").filter(F.col("row") != F.col("keeper.row")).select("row", "pos")
+
+
 def find_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", depth: int = 2, min_docs: int = 3,
                         min_words: int = 5, most_variable: float = 0.25, broadcast_leaves: int = 4_000_000) -> DataFrame:
     """(row, pos): the lines to drop, by document row (hash of id and text) and position from 0.
 
-    A template needs ``min_docs`` documents, ``min_words`` words (as parted by spaces) and
-    at most ``most_variable`` of them variable.  Up to ``broadcast_leaves`` leaves, of 8 bytes
-    each, are sent to every task when lines are read again; beyond that the lines are shuffled.
+    Lines of ``min_words`` words (as parted by spaces) count.  The same line in two documents
+    is a repeat.  A template of different lines needs ``min_docs`` documents, and at most
+    ``most_variable`` of its words variable.  Up to ``broadcast_leaves`` leaves or repeats, of
+    8 bytes each, are sent to every task when lines are read again; beyond that the lines are
+    shuffled.
     """
     found = _lines(docs, doc_id, text, depth, min_words)
-    lines = store(found.drop("masked"), "template-lines")
+    # most lines have no masked words, and their two hashes are the same
+    other = F.when(F.col("line") != F.col("exact"), F.col("line"))
+    lines = store(found.withColumn("line", other).drop("masked"), "template-lines").withColumn("line", F.coalesce("line", "exact"))
+    repeated = store(lines.groupBy("exact").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+                     .filter("low <> high").select("exact"), "repeated-lines")
+    few = repeated.count() <= broadcast_leaves
+    repeats = lines.join(F.broadcast(repeated) if few else repeated, "exact").select(
+        "doc_id", "row", "pos", F.col("exact").alias("template"))
     leaves = store(lines.select("leaf", "row").distinct().groupBy("leaf").count().filter(F.col("count") >= min_docs)
                    .select("leaf"), "template-leaves")
     few = leaves.count() <= broadcast_leaves
@@ -61,15 +85,11 @@ def find_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                  .select("line", F.xxhash64("leaf", "pattern").alias("template")))
     found = store(lines.select("doc_id", "row", "pos", "line").join(templates, "line")
                   .select("doc_id", "row", "pos", "template"), "template-hits")
-    recurring = (found.groupBy("template", "row").agg(F.min("doc_id").alias("doc_id")).groupBy("template")
-                 .agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "row")).alias("keeper"))
-                 .filter(F.col("docs") >= min_docs))
-    return (found.join(recurring, "template").filter(F.col("row") != F.col("keeper.row"))
-            .select("row", "pos"))
+    return _but_first(found, min_docs).union(_but_first(store(repeats, "repeats"), 2))
 
 
 def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """(doc_id, text, n_lines, n_dropped) for every row, without the lines that follow a recurring template.
+    """(doc_id, text, n_lines, n_dropped) for every row, without the lines that recur.
 
     A null text stays null, with no lines.  Repeated rows count as one document and
     keep the same lines.
@@ -85,5 +105,5 @@ def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def documents_without_templates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the lines that recur as templates across documents."""
+    """Every document without the lines that recur across documents."""
     return drop_template_lines(read_table(spark, base_dir, "documents"))

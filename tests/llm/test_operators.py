@@ -103,6 +103,12 @@ def test_recurring_templates_stay_in_one_document(spark, docs, no_docs):
     assert templates.drop_template_lines(no_docs).count() == 0
 
 
+def test_lines_repeated_in_two_documents_stay_in_one(spark):
+    passage = prose(78, 60)
+    rows = spark.createDataFrame([(i, f"{prose(200 + i, 20)}\n{passage}") for i in range(2)], "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in templates.drop_template_lines(rows).collect()} == {0: 0, 1: 1}
+
+
 def _components(rows: list[tuple[int, str]], k: int, percent: int) -> dict[int, int]:
     sets = {}
     for i, text in rows:
