@@ -109,6 +109,14 @@ def test_lines_repeated_in_two_documents_stay_in_one(spark):
     assert {r.doc_id: r.n_dropped for r in templates.drop_template_lines(rows).collect()} == {0: 0, 1: 1}
 
 
+def test_repeated_lines_of_numbers_stay_in_one_document(spark):
+    contact = "Tel. 030 1234 567 Fax 030 1234 568"  # made up for the test
+    other = "Tel. 040 {0} 11{0} Fax 040 {0} 12{0}"
+    rows = spark.createDataFrame([(i, f"{contact}\n{other.format(i)}") for i in range(5)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in templates.drop_template_lines(rows).collect()}
+    assert out == {0: f"{contact}\n{other.format(0)}", **{i: other.format(i) for i in range(1, 5)}}
+
+
 def _components(rows: list[tuple[int, str]], k: int, percent: int) -> dict[int, int]:
     sets = {}
     for i, text in rows:
