@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.session import checkpoint_subdir
 
+#: Bits of the bitmap of ``likely_in`` (16 MB).
+MARKS = 1 << 27
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,6 +43,30 @@ def text_slices(texts: list[str], most_chars: int = 1 << 20) -> Iterator[tuple[i
         yield start, len(texts)
 
 
+def size_slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows of these sizes into runs of about ``most`` together (one row at least)."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield start, end
+        start = end
+
+
+def likely_in(rows: DataFrame, needed: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose ``keys`` may be in ``needed``: all that are, and few others.
+
+    The keys are marked in a bitmap of ``MARKS`` bits, which travels to every task, so most
+    other rows stay out of the shuffle.
+    """
+    mark = F.pmod(F.xxhash64(*keys), F.lit(MARKS))
+    part, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    bitmap = needed.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmap), part == F.col("_part"))
+            .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns))
+
+
 def group_key(column: str) -> Column:
     """A never-null key that keeps code point order and puts null last."""
     return F.coalesce(F.concat(F.lit("0"), F.col(column)), F.lit("1"))

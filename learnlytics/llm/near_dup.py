@@ -22,15 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.common import read_table, store, text_slices
+from learnlytics.llm.common import likely_in, read_table, store, text_slices
 from learnlytics.llm.word_hashes import hash_words, mix
 
 SIGNATURE = 64
 TREES = 5
 #: Most documents, and most shingles of them together, that one task compares.
 MOST_DOCS, MOST_SHINGLES = 1024, 1 << 24
-#: Bits of the bitmap that marks documents whose text is read again (16 MB).
-MARKS = 1 << 27
 #: Times that a larger node branches, and the numbers of further tokens after which a path may end.
 BRANCHINGS = 4
 DEPTHS = (2, 4, 7, 12, 20, 36, SIGNATURE)
@@ -188,20 +186,6 @@ def _leaves(chosen: DataFrame) -> DataFrame:
     return leaves.union(_with_pivots(last.withColumn("leaf", F.xxhash64("leaf", F.pmod(F.xxhash64("doc_id"), parts)))))
 
 
-def _likely_in(docs: DataFrame, needed: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id may be in ``needed``: all that are, and few others.
-
-    The ids are marked in a bitmap of ``MARKS`` bits, which travels to every task, so the
-    texts of most other documents stay out of the shuffle.
-    """
-    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
-    part, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
-    bitmap = needed.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
-    return (docs.join(F.broadcast(bitmap), part == F.col("_part"))
-            .filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns))
-
-
 def _candidate_groups(leaves: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
     """(group, doc_id): documents of a leaf that hang together by similar signatures.
 
@@ -249,7 +233,7 @@ def _confirmed(groups: DataFrame, docs: DataFrame, k: int, percent: int) -> Data
                 yield pa.RecordBatch.from_arrays([pa.array(ids[first][tied]), pa.array(ids[tied])], names=["a", "b"])
 
     needed = groups.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
-    sets = _likely_in(docs, needed).join(needed, "doc_id").select("doc_id", "text", "groups").mapInArrow(
+    sets = likely_in(docs, needed, "doc_id").join(needed, "doc_id").select("doc_id", "text", "groups").mapInArrow(
         read, "doc_id long, groups array<long>, shingles binary")
     return (sets.filter(F.length("shingles") > 0).select(F.explode("groups").alias("group"), "doc_id", "shingles")
             .repartition("group").sortWithinPartitions("group", "doc_id").mapInArrow(run, "a long, b long"))

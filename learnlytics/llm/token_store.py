@@ -9,115 +9,56 @@ token ids.  Each block decodes on its own.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.llm import rans
-from learnlytics.llm.common import read_table, store
+from learnlytics.llm.common import read_table, size_slices, store
+from learnlytics.llm.pieces import byte_level_encoder
 from learnlytics.session import checkpoint_subdir
 
-#: How byte-level tokenizers write a space.
-SPACE = "\u0120"
 BLOCK_TOKENS = 1 << 19
-CACHED_PIECES = 700_000
-CACHED_WORDS = 150_000
+#: Bytes of text encoded at a time.
+SLICE = 1 << 21
 RAW = "part int, block int, offset long, doc_ids array<long>, lengths array<int>, ids binary"
 BLOCKS = ("part int, block int, start long, doc_ids array<long>, lengths array<int>, n_lanes int, stream binary, "
           "states binary, positions array<long>, crc32 long")
 
 
-class _Pieces(dict):
-    """Ids of text pieces as bytes, filled with the first ``most`` that appear.
-
-    Prose repeats its words, so most of a text is looked up, not encoded.
-    """
-
-    def __init__(self, encode, most: int):
-        super().__init__()
-        self.encode, self.most = encode, most
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
-        if len(self) < self.most:
-            self[piece] = ids
-        return ids
-
-
-class Encoder:
-    """Token ids of texts, equal to the tokenizer's own.
-
-    A byte-level tokenizer splits a text before each space that a visible character
-    follows, and encodes what is between such splits by itself.  Those pieces are
-    cached.  Texts with other white space after a space, and other kinds of tokenizer,
-    are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        import json
-
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        config = json.loads(self.tokenizer.to_str())
-        split = config["pre_tokenizer"] or {}
-        self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
-                         and config["normalizer"] is None)
-        model = self.tokenizer.model
-        words = _Pieces(lambda word: array("I", [t.id for t in model.tokenize(word)]).tobytes(), CACHED_WORDS)
-        def pieces(text: str, before: str = "") -> bytes:
-            word = text.rstrip(".,")
-            if word.isascii() and word.isalpha():  # by far the most common piece: one word, perhaps with a mark behind it
-                mark = text[len(word):]
-                return words[SPACE * len(before) + word] + (words[mark] if mark else b"")
-            return b"".join([words[part] for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(before + text)])
-
-        self.first, self.later = _Pieces(pieces, CACHED_WORDS), _Pieces(lambda piece: pieces(piece, " "), CACHED_PIECES)
-
-    def __call__(self, text: str) -> np.ndarray:
-        first, *later = text.split(" ")
-        if self.by_piece and not any(not p or p[0].isspace() for p in later):
-            return np.frombuffer(self.first[first] + b"".join([self.later[p] for p in later]), np.uint32)
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-
-@functools.cache
-def load_encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Blocks of uncompressed ids in ascending doc_id order; ``offset`` counts the part's earlier ids."""
     def run(batches) -> Iterator[pa.RecordBatch]:
-        encoder, part = load_encoder(tokenizer_path), TaskContext.get().partitionId()
-        ids, keys, block, offset, held = [], [], 0, 0, 0
+        encoder, part = byte_level_encoder(tokenizer_path), TaskContext.get().partitionId()
+        held, lengths, keys, block, offset = [], [], [], 0, 0
 
         def flush():
-            nonlocal ids, keys, block, offset, held
-            row = [[part], [block], [offset], [keys], [[len(x) for x in ids]], [np.concatenate(ids).tobytes()]]
+            nonlocal held, lengths, keys, block, offset
+            ids = np.concatenate(held)
+            row = [[part], [block], [offset], [keys], [np.concatenate(lengths)], [ids.tobytes()]]
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary())
             out = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(row, kinds)],
                                              names=["part", "block", "offset", "doc_ids", "lengths", "ids"])
-            ids, keys, block, offset, held = [], [], block + 1, offset + held, 0
+            held, lengths, keys, block, offset = [], [], [], block + 1, offset + len(ids)
             return out
 
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(np.append(encoder(text.as_py() or ""), np.uint32(end_id)))
-                keys.append(key)
-                held += len(ids[-1])
-                if held >= BLOCK_TOKENS:
+            texts = batch.column(1).fill_null("")
+            for a, b in size_slices(pc.binary_length(texts).to_numpy(), SLICE):
+                ids, n = encoder(texts.slice(a, b - a))
+                held.append(np.insert(ids, np.cumsum(n), end_id))
+                lengths.append((n + 1).astype(np.int32))
+                keys.extend(batch.column(0).slice(a, b - a).to_pylist())
+                if sum(map(len, held)) >= BLOCK_TOKENS:
                     yield flush()
-        if ids:
+        if held:
             yield flush()
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
