@@ -77,7 +77,7 @@ def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
     n_bytes = int(sizes_a.sum())
     over_bytes = [Csr(np.append(0, ends), np.arange(n_bytes), n_bytes) for ends in (ends_a, ends_b)]
     overlaps = multiply(over_bytes[0], transpose(over_bytes[1]))
-    cuts = np.intersect1d(ends_a, ends_b)
+    cuts = ends_a[np.append(ends_b, -1)[np.searchsorted(ends_b, ends_a)] == ends_a]
     group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
     over_groups = [Csr(np.arange(len(g) + 1), g, len(cuts)) for g in (group_a, group_b)]
     return Alignment(overlaps, multiply(over_groups[0], transpose(over_groups[1]))[:2], group_a, group_b)

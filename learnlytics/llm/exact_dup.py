@@ -110,7 +110,8 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", poi
     every = every.join(mixed.withColumn("mixed", F.lit(True)), KEYS, "left").withColumn(
         "part", F.when(F.col("mixed"), F.col("text_sha256")).otherwise(""))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))
-    groups = every.groupBy(*KEYS, "part").agg(F.count("*").alias("group_size"), first.alias("first"))
+    # from a stored table, the join can split a group of very many copies over tasks
+    groups = store(every.groupBy(*KEYS, "part").agg(F.count("*").alias("group_size"), first.alias("first")), "copy-groups")
     return every.join(groups, [*KEYS, "part"]).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"),
         "text_sha256")
