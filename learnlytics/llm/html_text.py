@@ -1,7 +1,8 @@
 """Main text of web pages by two-pass block rules.
 
 First pass: each block of a page is judged by itself.  Blocks inside menus, headers,
-footers, adverts, forms or comments, and blocks made mostly of links, are boilerplate.
+footers, adverts, forms or comments are boilerplate, and so are blocks made mostly of links
+outside an ``article`` or ``main`` element.
 Long blocks with a usual density of stop words are text.  Second pass: the remaining
 blocks, mostly short ones, take the label of the nearest decided neighbour.  Inside an
 ``article`` or ``main`` element, the element itself counts as such a neighbour.  A page
@@ -11,10 +12,12 @@ it may have only short paragraphs, or a language whose stop words aren't listed.
 
 from __future__ import annotations
 
+import collections
 import functools
 import html
 import re
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,24 +82,71 @@ def _named(name: str) -> frozenset[str]:
     return frozenset(marks if parts - marks <= PLACE_NAMES else ())
 
 
+class Open(NamedTuple):
+    """An open element, with what it and the elements around it say about the text inside."""
+
+    tag: str
+    linked: bool = False
+    always: bool = False  # in boilerplate of any case
+    above: bool = False  # in an element with a boilerplate name, outside the first text area
+    inside: bool = False  # the same, within that area
+    area: int = 0  # the innermost text area
+    last_block: int = -1  # place of the innermost element that isn't inline
+
+
+class Elements:
+    """The open elements.  No operation looks through all of them, however deep they are nested."""
+
+    def __init__(self):
+        self.stack, self.places = [], collections.defaultdict(list)
+
+    @property
+    def top(self) -> Open:
+        return self.stack[-1] if self.stack else Open("")
+
+    def open(self, tag: str, link: bool, kind: int, area: int) -> None:
+        top, at = self.top, len(self.stack)
+        in_area = area or top.area
+        self.places[tag].append(at)
+        self.stack.append(Open(tag, link or top.linked, kind == ALWAYS or top.always, top.above or bool(kind and not in_area),
+                               top.inside or bool(kind and in_area), in_area, top.last_block if tag in INLINE else at))
+
+    def cut(self, size: int) -> None:
+        while len(self.stack) > size:
+            self.places[self.stack.pop().tag].pop()
+
+    def close(self, tag: str) -> None:
+        # an inline element can't end beyond the block that it is in
+        if self.places[tag] and (tag not in INLINE or self.places[tag][-1] > self.top.last_block):
+            self.cut(self.places[tag][-1])
+
+    def end_paragraph(self, tag: str) -> None:
+        """Some elements end an open paragraph, and with it what it left open."""
+        last = self.top.last_block
+        if last >= 0 and self.stack[last].tag in ("p", tag):
+            self.cut(last)
+        elif tag == "p":
+            self.cut(last + 1)
+
+
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with their text in links and the kind of element around them."""
-    found, now, stack = [], Block(), []  # stack: (tag, kind of boilerplate it opens, text area it opens)
+    found, now, elements = [], Block(), Elements()
     at, n_areas = 0, 0
 
     def text(raw: str) -> None:
         if raw:
             piece = html.unescape(raw)
             now.parts.append(piece)
-            if any(tag == "a" for tag, _, _ in stack[-8:]):
+            if elements.top.linked:
                 now.linked += len(piece.strip())
 
     def start_block() -> Block:
         if now.parts:
             found.append(now)
-        outside = next((i for i, (_, _, area) in enumerate(stack) if area), 0)
-        return Block(boilerplate=any(bad == ALWAYS or bad and i >= outside for i, (_, bad, _) in enumerate(stack)),
-                     wrapped=any(bad for _, bad, _ in stack[:outside]), area=max((area for _, _, area in stack), default=0))
+        top = elements.top
+        return Block(boilerplate=top.always or (top.inside if top.area else top.above), wrapped=bool(top.area and top.above),
+                     area=top.area)
 
     while match := _MARKUP.search(page, at):
         text(page[at:match.start()])
@@ -110,28 +160,20 @@ def blocks(page: str) -> list[Block]:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None and (tag not in INLINE or not any(x[0] not in INLINE for x in stack[depth:])):
-                del stack[depth:]
+            elements.close(tag)
         elif tag not in VOID and not attributes.endswith("/"):
-            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack:
-                # these end an open paragraph, and with it what it left open
-                last = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
-                if last is not None and stack[last][0] in ("p", tag):
-                    del stack[last:]
-                elif tag == "p":
-                    del stack[(last if last is not None else -1) + 1:]
+            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
+                elements.end_paragraph(tag)
             names = {mark for m in _NAMED.finditer(attributes) for name in "".join(filter(None, m.groups())).lower().split()
                      for mark in _named(name)}
-            in_area = any(area for _, _, area in stack)
             bad = 0
-            if (tag in BOILERPLATE or tag == "header" and not in_area or _HIDDEN.search(attributes)
+            if (tag in BOILERPLATE or tag == "header" and not elements.top.area or _HIDDEN.search(attributes)
                     or tag == "article" and names & COMMENT_NAMES):
                 bad = ALWAYS
             elif tag not in ("html", "body", *TEXT_AREAS) and names & BOILERPLATE_NAMES:
                 bad = ALWAYS if names & OTHER_ARTICLES else WRAPPER
             n_areas += tag in TEXT_AREAS
-            stack.append((tag, bad, n_areas if tag in TEXT_AREAS else 0))
+            elements.open(tag, tag == "a", bad, n_areas if tag in TEXT_AREAS else 0)
         if tag not in INLINE:
             now = start_block()
     text(page[at:])
@@ -152,7 +194,7 @@ def main_text(page: str, long_words: int = 12, stop_density: float = 0.15, link_
         line = " ".join(words)
         texts.append(line)
         areas.append(block.area)
-        if block.boilerplate or block.wrapped and elsewhere or block.linked > link_density * len(line):
+        if block.boilerplate or block.wrapped and elsewhere or not block.area and block.linked > link_density * len(line):
             labels.append(BAD)
         elif len(words) >= long_words and sum(w.strip(".,;:!?").lower() in STOP_WORDS for w in words) >= stop_density * len(words):
             labels.append(GOOD)

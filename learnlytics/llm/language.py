@@ -86,7 +86,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int
             yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(seen), pa.string()),
                                               "gram": pa.array(seen, pa.int32()), "n": pa.array(counts[seen])})
 
-    found = (labelled.select(text, lang).coalesce(8).mapInArrow(count, "lang string, gram int, n long")
+    found = (labelled.select(text, lang).repartition(8).mapInArrow(count, "lang string, gram int, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(found["lang"].unique())
     counts = np.full((1 << GRAM_BITS, len(names)), 0.5)

@@ -5,8 +5,8 @@ Templates join lines that differ in a few words, which takes more documents to t
 
 Lines are sorted into a tree of fixed depth: first by their number of words, then by
 their leading words.  A leaf that few documents reach holds no recurring template.  In
-the other leaves, a word that few documents have at its position is a variable field
-and becomes a wildcard, as does every word with a digit.  Lines equal after that share a
+the other leaves, a word that fewer documents have at its position than the line's other
+words is a variable field and becomes a wildcard, as does every word with a digit.  Lines equal after that share a
 template.  Repeats and templates are dropped from all documents but the one with the
 smallest id, so a text that exists only in copies is not lost.
 
@@ -50,12 +50,15 @@ def _but_first(found: DataFrame, min_docs: int) -> DataFrame:
 
 
 def find_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", depth: int = 2, min_docs: int = 3,
-                        min_words: int = 5, most_variable: float = 0.25, broadcast_leaves: int = 4_000_000) -> DataFrame:
+                        min_words: int = 5, most_variable: float = 0.25, least_share: float = 0.8,
+                        broadcast_leaves: int = 4_000_000) -> DataFrame:
     """(row, pos): the lines to drop, by document row (hash of id and text) and position from 0.
 
     Lines of ``min_words`` words (as parted by spaces) count.  The same line in two documents
     is a repeat.  A template of different lines needs ``min_docs`` documents, and at most
-    ``most_variable`` of its words variable.  Up to ``broadcast_leaves`` leaves or repeats, of
+    ``most_variable`` of its words variable.  A word is variable if fewer than ``min_docs``
+    documents have it at its place, or fewer than ``least_share`` of those that have the line's
+    median word.  Up to ``broadcast_leaves`` leaves or repeats, of
     8 bytes each, are sent to every task when lines are read again; beyond that the lines are
     shuffled.
     """
@@ -77,11 +80,14 @@ def find_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                      .select("leaf", "line", "docs", F.split("masked", " ").alias("words")), "template-candidates")
     words = distinct.select("leaf", "line", "docs", F.posexplode("words").alias("at", "word"))
     support = words.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("support"))
-    fixed = (F.col("support") >= min_docs) & (F.col("word") != WILDCARD)
-    pattern = F.array_sort(F.collect_list(F.struct("at", F.when(fixed, F.col("word")).otherwise(WILDCARD).alias("word"))))
+    # all documents of a template have its fixed words, and most words of a template are fixed
+    usual = F.element_at(F.array_sort(F.transform("words", lambda w: w["support"])), (F.size("words") / 2).cast("int") + 1)
+    variable = lambda w: (w["support"] < F.greatest(F.lit(min_docs), least_share * F.col("usual"))) | (w["word"] == WILDCARD)
     templates = (words.join(support, ["leaf", "at", "word"]).groupBy("leaf", "line")
-                 .agg(F.xxhash64(pattern).alias("pattern"), F.avg(F.when(fixed, 0).otherwise(1)).alias("variable"))
-                 .filter(F.col("variable") <= most_variable)
+                 .agg(F.array_sort(F.collect_list(F.struct("at", "word", "support"))).alias("words"))
+                 .withColumn("usual", usual)
+                 .withColumn("pattern", F.transform("words", lambda w: F.when(variable(w), WILDCARD).otherwise(w["word"])))
+                 .filter(F.size(F.filter("pattern", lambda w: w == WILDCARD)) <= most_variable * F.size("pattern"))
                  .select("line", F.xxhash64("leaf", "pattern").alias("template")))
     found = store(lines.select("doc_id", "row", "pos", "line").join(templates, "line")
                   .select("doc_id", "row", "pos", "template"), "template-hits")

@@ -6,10 +6,12 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from learnlytics.llm import chat, decontaminate, html_text, language, mixing, near_dup, quality_rules, rans, sharding, templates
@@ -109,6 +111,15 @@ def test_lines_repeated_in_two_documents_stay_in_one(spark):
     assert {r.doc_id: r.n_dropped for r in templates.drop_template_lines(rows).collect()} == {0: 0, 1: 1}
 
 
+@pytest.mark.parametrize("kinds", [2, 20])
+def test_variable_words_of_a_template_are_found(spark, kinds):
+    line = "Posted by our reporter {} in {} on the news desk of this paper"
+    made = [(i, line.format(WORDS[i % kinds], WORDS[-1 - i // 20 % kinds])) for i in range(400)]
+    other = [(1000 + i, f"Posted by {prose(i, 10)}") for i in range(300)]
+    out = templates.drop_template_lines(spark.createDataFrame(made + other, "doc_id long, text string")).collect()
+    assert sum(r.n_dropped for r in out if r.doc_id < 400) == 399 and not any(r.n_dropped for r in out if r.doc_id >= 1000)
+
+
 def test_repeated_lines_of_numbers_stay_in_one_document(spark):
     contact = "Tel. 030 1234 567 Fax 030 1234 568"  # made up for the test
     other = "Tel. 040 {0} 11{0} Fax 040 {0} 12{0}"
@@ -273,3 +284,22 @@ def test_edit_distance_equals_table():
                 now[j] = min(before[j] + 1, now[j - 1] + 1, before[j - 1] + (x != y))
             row = now
         assert decontaminate.best_distance(a, b) == min(row)
+
+
+def test_shards_of_large_tables(spark):
+    total, n = 400_000_001, 8
+    firsts = [-(-k * total // n) for k in range(n)]
+    places = sorted({p for f in firsts for p in (f - 1, f, f + 1) if p >= 0} | {total - 1})
+    got = sharding.cut(spark.createDataFrame([(p,) for p in places], "place long").withColumn("p", F.col("place")), total, n).collect()
+    for r in got:
+        shard = max(k for k in range(n) if firsts[k] <= r.p)
+        assert (r.shard, r.slot) == (shard, r.p - firsts[shard])
+
+
+def test_linked_headings_and_deep_pages():
+    page = "<body><nav><a href=x>Menu</a></nav><article><h1><a href='/a'>My title</a></h1><p>Short text.</p></article></body>"
+    assert html_text.main_text(page) == "My title\nShort text."
+    start = time.perf_counter()
+    deep = "<div><b>" * 50_000 + "The text at the bottom of the page." + "</i></div>" * 50_000
+    assert html_text.main_text(f"<article>{deep}</article>") == "The text at the bottom of the page."
+    assert time.perf_counter() - start < 5
