@@ -8,6 +8,7 @@ a text have been seen before and are looked up.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import re
 from collections.abc import Callable
@@ -67,6 +68,14 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each text).  No text is null."""
+        # the many small strings made here hold no cycles, so searching for those is a waste
+        gc.disable()
+        try:
+            return self._encode_texts(texts)
+        finally:
+            gc.enable()
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = pc.split_pattern(texts, " ")
         n_parts = pc.list_value_length(parts).to_numpy().astype(np.int64)
         coded = parts.flatten().dictionary_encode()

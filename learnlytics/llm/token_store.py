@@ -2,13 +2,14 @@
 
 A store is a folder with two Parquet tables.  ``frequencies`` has the table shared by all
 blocks.  ``blocks`` has one row for each run of whole documents in ascending id order, of
-about half a million tokens: the ids and token counts of its documents, the position of its
+about a quarter of a million tokens: the ids and token counts of its documents, the position of its
 first token in the corpus, the compressed stream, its checkpoints, and a checksum of the
 token ids.  Each block decodes on its own.
 """
 
 from __future__ import annotations
 
+import contextlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from learnlytics.llm.common import read_table, size_slices, store
 from learnlytics.llm.pieces import byte_level_encoder
 from learnlytics.session import checkpoint_subdir
 
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 18
 #: Bytes of text encoded at a time.
 SLICE = 1 << 21
 RAW = "part int, block int, offset long, doc_ids array<long>, lengths array<int>, ids binary"
@@ -33,6 +34,25 @@ BLOCKS = ("part int, block int, start long, doc_ids array<long>, lengths array<i
           "states binary, positions array<long>, crc32 long")
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches, one in memory at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+@contextlib.contextmanager
+def small_batches(spark: SparkSession, most_bytes: int = 1 << 24) -> Iterator[None]:
+    """Send rows to Python in batches of fewer bytes, as a block is a long row."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Blocks of uncompressed ids in ascending doc_id order; ``offset`` counts the part's earlier ids."""
     def run(batches) -> Iterator[pa.RecordBatch]:
@@ -90,8 +110,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     equal ids stand next to each other, ordered by text.
     """
     raw = store(_tokenize(docs.select("doc_id", "text"), tokenizer_path, end_id), "token-ids")
-    counts = _count(raw)
     spark = docs.sparkSession
+    with small_batches(spark):
+        counts = _count(raw)
     spark.createDataFrame([(int(t), int(counts[t])) for t in np.flatnonzero(counts)], "token int, n long").coalesce(1).write.parquet(
         f"{path}/frequencies")
     table = rans.make_table(counts)
@@ -100,20 +121,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     starts = dict(zip(sizes["part"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist()))
 
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], np.uint32)
-                stream, states, positions = rans.encode(ids, table)
-                yield pa.RecordBatch.from_pylist([{
-                    "part": row["part"], "block": row["block"], "start": starts[row["part"]] + row["offset"],
-                    "doc_ids": row["doc_ids"], "lengths": row["lengths"], "n_lanes": states.shape[1],
-                    "stream": stream.tobytes(), "states": states.tobytes(), "positions": positions.tolist(),
-                    "crc32": zlib.crc32(row["ids"])}], schema=schema)
+        for row in single_rows(batches):
+            ids = np.frombuffer(row["ids"], np.uint32)
+            stream, states, positions = rans.encode(ids, table)
+            yield pa.RecordBatch.from_pylist([{
+                "part": row["part"], "block": row["block"], "start": starts[row["part"]] + row["offset"],
+                "doc_ids": row["doc_ids"], "lengths": row["lengths"], "n_lanes": states.shape[1],
+                "stream": stream.tobytes(), "states": states.tobytes(), "positions": positions.tolist(),
+                "crc32": zlib.crc32(row["ids"])}], schema=schema)
 
     schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int32())), ("n_lanes", pa.int32()), ("stream", pa.binary()),
                         ("states", pa.binary()), ("positions", pa.list_(pa.int64())), ("crc32", pa.int64())])
-    raw.mapInArrow(run, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    with small_batches(spark):
+        raw.mapInArrow(run, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str, digest_only: bool = False) -> DataFrame:
@@ -128,21 +149,20 @@ def read_tokens(spark: SparkSession, path: str, digest_only: bool = False) -> Da
     table = rans.make_table(counts)
 
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                lengths = np.array(row["lengths"], np.int64)
-                states = np.frombuffer(row["states"], np.uint64).reshape(-1, row["n_lanes"])
-                ids = rans.decode(np.frombuffer(row["stream"], np.uint32), states, row["positions"], int(lengths.sum()), table)
-                if zlib.crc32(ids) != row["crc32"]:
-                    raise ValueError(f"checksum of block {row['part']}/{row['block']} doesn't match")
-                ends = np.cumsum(lengths)
-                each = [ids[e - n:e] for e, n in zip(ends, lengths)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - lengths), pa.array(lengths),
-                     pa.array([zlib.crc32(x) for x in each], pa.int64()),
-                     pa.nulls(len(each), pa.list_(pa.int32())) if digest_only
-                     else pa.array([x.view(np.int32) for x in each], pa.list_(pa.int32()))],
-                    names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
+        for row in single_rows(batches):
+            lengths = np.array(row["lengths"], np.int64)
+            states = np.frombuffer(row["states"], np.uint64).reshape(-1, row["n_lanes"])
+            ids = rans.decode(np.frombuffer(row["stream"], np.uint32), states, row["positions"], int(lengths.sum()), table)
+            if zlib.crc32(ids) != row["crc32"]:
+                raise ValueError(f"checksum of block {row['part']}/{row['block']} doesn't match")
+            ends = np.cumsum(lengths)
+            each = [ids[e - n:e] for e, n in zip(ends, lengths)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - lengths), pa.array(lengths),
+                 pa.array([zlib.crc32(x) for x in each], pa.int64()),
+                 pa.nulls(len(each), pa.list_(pa.int32())) if digest_only
+                 else pa.array([x.view(np.int32) for x in each], pa.list_(pa.int32()))],
+                names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
     return spark.read.parquet(f"{path}/blocks").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
