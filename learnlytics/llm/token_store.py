@@ -56,31 +56,21 @@ def small_batches(spark: SparkSession, most_bytes: int = 1 << 24) -> Iterator[No
 def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Blocks of uncompressed ids in ascending doc_id order; ``offset`` counts the part's earlier ids."""
     def run(batches) -> Iterator[pa.RecordBatch]:
-        encoder, part = byte_level_encoder(tokenizer_path), TaskContext.get().partitionId()
-        held, lengths, keys, block, offset = [], [], [], 0, 0
-
-        def flush():
-            nonlocal held, lengths, keys, block, offset
-            ids = np.concatenate(held)
-            row = [[part], [block], [offset], [keys], [np.concatenate(lengths)], [ids.tobytes()]]
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary())
-            out = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(row, kinds)],
-                                             names=["part", "block", "offset", "doc_ids", "lengths", "ids"])
-            held, lengths, keys, block, offset = [], [], [], block + 1, offset + len(ids)
-            return out
-
+        encoder, part, block, offset = byte_level_encoder(tokenizer_path), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             texts = batch.column(1).fill_null("")
             for a, b in size_slices(pc.binary_length(texts).to_numpy(), SLICE):
                 ids, n = encoder(texts.slice(a, b - a))
-                held.append(np.insert(ids, np.cumsum(n), end_id))
-                lengths.append((n + 1).astype(np.int32))
-                keys.extend(batch.column(0).slice(a, b - a).to_pylist())
-                if sum(map(len, held)) >= BLOCK_TOKENS:
-                    yield flush()
-        if held:
-            yield flush()
-
+                ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
+                ends = np.cumsum(n)
+                for c, d in size_slices(n, BLOCK_TOKENS):
+                    mine = ids[ends[c] - n[c]:ends[d - 1]]
+                    row = ([part], [block], [offset], [batch.column(0).slice(a + c, d - c)], [n[c:d]], [mine.tobytes()])
+                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(row, kinds)], names=names)
+                    block, offset = block + 1, offset + len(mine)
+
+    names = ["part", "block", "offset", "doc_ids", "lengths", "ids"]
+    kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary())
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(run, RAW)
 
@@ -109,9 +99,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     Every document ends with ``end_id``; a null text has that id only.  Documents with
     equal ids stand next to each other, ordered by text.
     """
-    raw = store(_tokenize(docs.select("doc_id", "text"), tokenizer_path, end_id), "token-ids")
     spark = docs.sparkSession
     with small_batches(spark):
+        raw = store(_tokenize(docs.select("doc_id", "text"), tokenizer_path, end_id), "token-ids")
         counts = _count(raw)
     spark.createDataFrame([(int(t), int(counts[t])) for t in np.flatnonzero(counts)], "token int, n long").coalesce(1).write.parquet(
         f"{path}/frequencies")
