@@ -1,5 +1,4 @@
-"""Models: completion classifier, learner segments, course recommendations and
-rating prediction, each trained and scored with Spark ML on distributed data.
+"""Models: completion classifier, learner segments and rating prediction, each trained and scored with Spark ML on distributed data.
 
 Every runner saves its model (or factors) under a fresh folder of the output
 root and writes its quality figures next to it as ``metrics``.
@@ -15,12 +14,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.functions.prep import clean_events, valid_attempts
-from learnlytics.functions.time import SPAN_LAST_DAY, date_lit, epoch_day
+from learnlytics.functions.time import epoch_day
 from learnlytics.operators.sampling import hash_split
 from learnlytics.plans.courses import latest_ratings
 from learnlytics.plans.learners import course_features
@@ -139,78 +137,6 @@ def learner_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments(z)
 
 
-# ---------------------------------------------------------------- course recommendations
-
-def holdout_enrollments(enrollments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(held-out, training) enrollments: each learner's latest enrollment is held
-    out when the learner has at least two distinct courses."""
-    per = enrollments.groupBy("learner_id").agg(
-        F.count_distinct("course_id").alias("_nc"),
-        F.max(F.struct("enrolled_ts", "enroll_id", "course_id")).alias("_last"))
-    held = (per.filter(F.col("_nc") >= 2)
-            .select("learner_id", F.col("_last.enroll_id").alias("enroll_id"),
-                    F.col("_last.course_id").alias("held_course"), F.col("_last.enrolled_ts").alias("held_ts")))
-    train = enrollments.join(held.select("enroll_id"), "enroll_id", "left_anti")
-    return held, train
-
-
-def recommend(enrollments: DataFrame, ratings: DataFrame, courses: DataFrame, k: int = 10,
-              seed: int = 3, popularity_weight: float = 1.0) -> tuple[DataFrame, dict[str, float], object]:
-    """Implicit-feedback ALS factors plus a popularity prior; ten unseen, active
-    courses per learner with a held-out enrollment, and hit rates of the model
-    and of the ten most-enrolled active courses."""
-    held, train = holdout_enrollments(enrollments)
-    cutoff = enrollments.select("learner_id").distinct().join(held.select("learner_id", "held_ts"), "learner_id", "left")
-    # implicit feedback: an enrollment counts 1, a rating adds its stars / 5, if dated before the hold-out
-    r = (ratings.join(cutoff, "learner_id", "left")
-         .filter(F.col("held_ts").isNull() | (F.col("rated_ts") < F.col("held_ts")))
-         .filter(F.col("stars").between(1, 5))
-         .groupBy("learner_id", "course_id").agg((F.max("stars") / 5.0).alias("w")))
-    e = train.groupBy("learner_id", "course_id").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    prefs = cut_lineage(e.unionByName(r).groupBy("learner_id", "course_id").agg(F.sum("w").alias("w")))
-    als = ALS(userCol="learner_id", itemCol="course_id", ratingCol="w", implicitPrefs=True, rank=16,
-              regParam=0.05, alpha=10.0, maxIter=12, seed=seed, coldStartStrategy="drop")
-    model = als.fit(prefs)
-    active = courses.filter(F.col("retired_date").isNull() | (F.col("retired_date") > date_lit(SPAN_LAST_DAY)))
-    n_courses = courses.count()
-    users = held.select(F.col("learner_id"))
-    recs = (model.recommendForUserSubset(users, n_courses)
-            .select("learner_id", F.posexplode("recommendations").alias("_p", "_r"))
-            .select("learner_id", F.col("_r.course_id").alias("course_id"), F.col("_r.rating").alias("score")))
-    seen = train.select("learner_id", "course_id").distinct()
-    # popularity prior: log enrollment count scaled to [0, 1], added to the factor score
-    counts = train.groupBy("course_id").agg(F.count(F.lit(1)).alias("_n"))
-    top_n = counts.agg(F.max("_n")).first()[0] or 1
-    prior = counts.select("course_id", (F.log1p("_n") / F.log1p(F.lit(top_n))).alias("_pop"))
-    eligible = (recs.join(active.select("course_id"), "course_id", "left_semi")
-                .join(seen, ["learner_id", "course_id"], "left_anti")
-                .join(prior, "course_id", "left")
-                .withColumn("score", F.col("score") + popularity_weight * F.coalesce("_pop", F.lit(0.0))))
-    # at most the catalogue per learner: the ranking window is bounded
-    w = Window.partitionBy("learner_id").orderBy(F.desc("score"), "course_id")
-    top = eligible.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    top = cut_lineage(top.select("learner_id", "rank", "course_id"))
-    hits = top.join(held, (top["learner_id"] == held["learner_id"]) & (top["course_id"] == held["held_course"]),
-                    "left_semi").count()
-    n_held = held.count()
-    popular = (train.join(active.select("course_id"), "course_id", "left_semi")
-               .groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
-               .orderBy(F.desc("n"), "course_id").limit(k).select("course_id"))
-    base_hits = held.join(popular.withColumnRenamed("course_id", "held_course"),
-                          "held_course", "left_semi").count()
-    metrics = {"hit_rate": hits / n_held if n_held else 0.0,
-               "popularity_hit_rate": base_hits / n_held if n_held else 0.0, "n_holdout": float(n_held)}
-    return top, metrics, model
-
-
-def course_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "course_recommendations")
-    top, metrics, model = recommend(*[read_table(spark, base_dir, t) for t in ("enrollments", "ratings", "courses")])
-    model.write().overwrite().save(f"{run}/als")
-    write_metrics(spark, f"{run}/metrics", metrics)
-    return top
-
-
 # ---------------------------------------------------------------- rating prediction
 
 def rating_model(ratings: DataFrame, enrollments: DataFrame, courses: DataFrame, rounds: int = 10,
