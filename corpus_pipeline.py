@@ -21,10 +21,16 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return judged.filter((F.col("_language") != language.UNKNOWN) & (F.col("_share") >= 0.5)).select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, a hash of id and text, as ids may be null or repeat."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_dup.find_near_duplicates(docs, k=5, percent=80).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates.  Of rows that repeat id and text, one stays too."""
+    rows = with_key(docs)
+    kept = near_dup.find_near_duplicates(rows, k=5, percent=80, doc_id="_row").filter("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -35,20 +41,23 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def to_target_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the source mixture takes them: not at all, once or twice."""
-    times = mixing.mix(docs, [3, 1, 2]).filter("times > 0").select("doc_id", F.col("times").alias("_times")).dropDuplicates(["doc_id"])
-    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    rows = with_key(docs)
+    times = (mixing.mix(rows, [3, 1, 2], doc_id="_row").filter("times > 0")
+             .select(F.col("doc_id").alias("_row"), F.col("times").alias("_times")).dropDuplicates(["_row"]))
+    return (rows.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(docs.columns))
 
 
 def to_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with their shard and slot in eight shards of equal mixture."""
-    placed = sharding.interleave(docs, 8)
+    rows = with_key(docs)
+    placed = sharding.interleave(rows, 8, doc_id="_row").withColumnRenamed("doc_id", "_row")
     # copies of a document are alike, so any copy can take any of the document's slots
-    slots = placed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("_slots"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    slots = placed.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("_slots"))
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
     place = F.element_at("_slots", F.col("_copy"))
-    return (docs.drop("shard", "slot").withColumn("_copy", copy).join(slots, "doc_id")
-            .withColumns({"shard": place["shard"], "slot": place["slot"]}).drop("_copy", "_slots"))
+    return (rows.drop("shard", "slot").withColumn("_copy", copy).join(slots, "_row")
+            .withColumns({"shard": place["shard"], "slot": place["slot"]}).drop("_copy", "_slots", "_row"))
 
 
 STAGES = [
