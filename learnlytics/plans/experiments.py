@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnlytics.functions.prep import exposures
+from learnlytics.functions.prep import exposures, is_video
 from learnlytics.functions.stats import chi2_sf_udf, normal_p_udf, t_p_udf
-from learnlytics.functions.time import SPAN_END, seconds_between, ts_lit
+from learnlytics.functions.text import norm_code
+from learnlytics.functions.time import SPAN_END, epoch_day, seconds_between, ts_lit
 from learnlytics.operators.bootstrap import replicate_means
 from learnlytics.sources import read_table
 
@@ -87,6 +88,60 @@ def checkout_experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame
                               read_table(spark, base_dir, "payments"))
 
 
+# ---------------------------------------------------------------- video speed readout
+
+VIDEO_SPEED_READOUT_SQL = f"""
+WITH e AS ({EXPOSURE_SQL}),
+a AS (SELECT * FROM e WHERE experiment = 'video_speed_default' AND NOT contaminated),
+v AS (SELECT learner_id, event_ts FROM activity WHERE lower(trim(action_type, ' \t\n\r')) LIKE 'video\\_%' ESCAPE '\\'),
+d AS (SELECT a.learner_id, any_value(a.variant) AS variant,
+             count(DISTINCT v.event_ts::DATE) FILTER (WHERE v.event_ts >= a.first_ts) AS after,
+             count(DISTINCT v.event_ts::DATE) FILTER (WHERE v.event_ts < a.first_ts) AS before
+      FROM a LEFT JOIN v ON v.learner_id = a.learner_id AND v.event_ts >= a.first_ts - INTERVAL 28 DAY
+        AND v.event_ts < a.first_ts + INTERVAL 28 DAY GROUP BY a.learner_id),
+s AS (SELECT CASE WHEN var_samp(before) > 0 THEN covar_samp(after, before) / var_samp(before) ELSE 0 END AS slope,
+             avg(before) AS mean_before FROM d),
+j AS (SELECT d.*, after - slope * (before - mean_before) AS adjusted FROM d, s)
+SELECT variant, count(*) AS n_learners, avg(before) AS mean_before, avg(after) AS mean_after, avg(adjusted) AS mean_adjusted,
+       stddev_samp(adjusted) / sqrt(count(*)) AS std_error
+FROM j GROUP BY 1
+"""
+
+
+def adjusted_video_days(arm_rows: DataFrame, activity: DataFrame, days: int = 28) -> DataFrame:
+    """Days with video in the four weeks after exposure, adjusted for those in the four weeks before.
+
+    One regression slope for all arms tells how much of a learner's days afterwards their earlier
+    habit explains.  Taking that off leaves the mean difference as it is and its error smaller.
+    """
+    # a day holds one edge of a span at most, so its first and last event tell whether it counts
+    watched = (activity.filter(is_video(norm_code("action_type")))
+               .groupBy("learner_id", epoch_day("event_ts").alias("day"))
+               .agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last")))
+    span = F.make_interval(days=F.lit(days))
+    after = (F.col("last") >= F.col("first_ts")) & (F.col("first") < F.col("first_ts") + span)
+    before = (F.col("first") < F.col("first_ts")) & (F.col("last") >= F.col("first_ts") - span)
+    each = (arm_rows.join(watched, "learner_id", "left").groupBy("variant", "learner_id")
+            .agg(F.count_if(after).alias("after"), F.count_if(before).alias("before")))
+    moments = each.rollup("variant").agg(
+        F.grouping("variant").alias("all_arms"), F.count("*").alias("n_learners"), F.avg("before").alias("mean_before"),
+        F.avg("after").alias("mean_after"), F.var_samp("before").alias("var_before"), F.var_samp("after").alias("var_after"),
+        F.covar_samp("before", "after").alias("cov"))
+    # one row for each arm and one for all, whose figures every row needs
+    of_all = lambda c: F.max(F.when(F.col("all_arms") == 1, c)).over(Window.partitionBy())
+    slope = F.coalesce(F.try_divide(of_all(F.col("cov")), of_all(F.col("var_before"))), F.lit(0.0))
+    left = F.col("var_after") + F.col("slope") ** 2 * F.col("var_before") - 2 * F.col("slope") * F.col("cov")
+    return (moments.withColumn("slope", slope).withColumn("mean_all", of_all(F.col("mean_before"))).filter("all_arms = 0")
+            .select("variant", "n_learners", "mean_before", "mean_after",
+                    (F.col("mean_after") - F.col("slope") * (F.col("mean_before") - F.col("mean_all"))).alias("mean_adjusted"),
+                    F.when(F.col("n_learners") > 1, F.sqrt(F.greatest(left, F.lit(0.0)) / F.col("n_learners"))).alias("std_error")))
+
+
+def video_speed_experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return adjusted_video_days(arms(read_table(spark, base_dir, "experiment_assignments"), "video_speed_default"),
+                               read_table(spark, base_dir, "activity"))
+
+
 # ---------------------------------------------------------------- sample ratio
 
 def sample_ratio(assignments: DataFrame, design: dict[str, list[str]] = EXPERIMENT_ARMS,

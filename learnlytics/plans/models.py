@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.prep import clean_events, valid_attempts
@@ -24,7 +24,7 @@ from learnlytics.plans.courses import latest_ratings
 from learnlytics.plans.learners import course_features
 from learnlytics.session import new_run_dir
 from learnlytics.sources import read_table
-from learnlytics.sources.sinks import cut_lineage
+from learnlytics.sources.sinks import cut_lineage, read_parquet, write_table
 
 
 def write_metrics(spark: SparkSession, path: str, metrics: dict[str, float]) -> None:
@@ -137,6 +137,44 @@ def learner_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments(z)
 
 
+def segment_agreement(runs: DataFrame, seeds: list[int], k: int = 5) -> DataFrame:
+    """How many learners each segment of one run shares with each of another, and the runs' adjusted Rand index.
+
+    ``runs`` has one row per seed and learner.  The index is 1 for equal runs, whatever their
+    segments' numbers, and about 0 for unrelated ones.
+    """
+    spark = runs.sparkSession
+    wide = runs.groupBy("learner_id").pivot("seed", seeds).agg(F.first("segment"))
+    pairs = [(a, b) for a in seeds for b in seeds if a < b]
+    both = F.explode(F.array(*(F.struct(F.lit(a).alias("seed_a"), F.lit(b).alias("seed_b"), F.col(str(a)).alias("segment_a"),
+                                        F.col(str(b)).alias("segment_b")) for a, b in pairs)))
+    keys = ["seed_a", "seed_b", "segment_a", "segment_b"]
+    counts = wide.select(both.alias("p")).select("p.*").groupBy(*keys).agg(F.count("*").alias("n"))
+    cells = spark.createDataFrame([(a, b, i, j) for a, b in pairs for i in range(k) for j in range(k)],
+                                  ", ".join(f"{key} int" for key in keys))
+    table = cells.join(counts, keys, "left").withColumn("n_learners", F.coalesce("n", F.lit(0)).cast("long"))
+    # pairs of learners that are together in both runs, in either one, and at all
+    choose = lambda n: n * (n - 1) / 2
+    runs_of = lambda *more: Window.partitionBy("seed_a", "seed_b", *more)
+    size = lambda side: F.sum("n_learners").over(runs_of(side))
+    # each row of a segment carries its whole size, so its pairs are shared out among its k rows
+    table = table.withColumn("of_a", choose(size("segment_a")) / k).withColumn("of_b", choose(size("segment_b")) / k)
+    total = lambda c: F.sum(c).over(runs_of())
+    together, of_a, of_b = total(choose(F.col("n_learners"))), total("of_a"), total("of_b")
+    expected = F.coalesce(F.try_divide(of_a * of_b, choose(total("n_learners"))), F.lit(0.0))
+    index = F.coalesce(F.try_divide(together - expected, (of_a + of_b) / 2 - expected), F.lit(1.0))
+    return table.select(*keys, "n_learners", index.alias("ari"))
+
+
+def learner_segments_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment the learners with five seeds, store each run, and compare the stored runs."""
+    z = cut_lineage(segment_features(*[read_table(spark, base_dir, t) for t in ("activity", "enrollments", "quiz_attempts")]))
+    path, seeds = new_run_dir(spark, "learner_segments_stability"), [1, 2, 3, 4, 5]
+    for seed in seeds:
+        write_table(segments(z, seed=seed).select("learner_id", "segment"), f"{path}/seed={seed}")
+    return segment_agreement(read_parquet(spark, path), seeds)
+
+
 # ---------------------------------------------------------------- rating prediction
 
 def rating_model(ratings: DataFrame, enrollments: DataFrame, courses: DataFrame, rounds: int = 10,
