@@ -142,8 +142,11 @@ class ByteLevelEncoder(Encoder):
         return np.array(self.tokenizer.encode(" " * self.leading_space + text, add_special_tokens=False).ids, np.uint32)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        # no word here holds the character 0, so what stands for that byte can part them
         letters = byte_letters()
-        spelled = [w.encode().decode("latin-1").translate(letters) for w in words]
+        spelled = "\0".join(words).encode().decode("latin-1").translate(letters).split(letters[0])
         ids = np.array(self.bpe.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
         # the tokens of a word are together as long as the word
         ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(w) for w in spelled])) + 1
@@ -153,7 +156,8 @@ class ByteLevelEncoder(Encoder):
     def _encode(self, pieces: list[str]) -> list[bytes]:
         if not self.by_piece:
             return [b""] * len(pieces)
-        split = [[p] if p.isascii() and p.isalpha() else WORDS.findall(p) if LATIN.fullmatch(p) else None for p in pieces]
+        split = [[p] if p.isascii() and p.removeprefix(" ").isalpha() else
+                 WORDS.findall(p) if p.isascii() and p.isprintable() or LATIN.fullmatch(p) else None for p in pieces]
         new = list({w for words in split if words for w in words})
         ids = dict(zip(new, self.words.look_up(new)))
         return [b"".join([ids[w] for w in words]) if words is not None else
