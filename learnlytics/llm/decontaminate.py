@@ -1,11 +1,15 @@
 """Find benchmark items in documents, also with edits.
 
-Two words of an item that stand next to each other, or one word apart, form a pair.  Each
-pair that a document shares with an item tells where the item would start in the
-document.  A place is a candidate if several pairs agree on it, up to a few words that
-were put in or left out.  A changed word breaks at most four pairs of about twice as many
-as the item has words, so an item keeps enough of them wherever the edits are.  The text
-around a candidate is then compared with the item by exact edit distance.
+A random walk reads a text character by character; at each step, the character read and a
+random table decide whether it moves on (CGK embedding).  Walks over two texts that differ
+by an edit mostly meet again, so few edits in the texts leave few differences between the
+characters read.  A sample of these is a key that edited copies often share.
+
+One walk over a whole item would seldom survive many edits, so walks start anew at every
+word of an item and of a document.  Each shared key tells where the item would start in
+the document.  A window of the item's size is a candidate if enough keys of several
+independent walks agree on it, wherever in the item they are.  The text around it is then
+compared with the item by exact edit distance.
 """
 
 from __future__ import annotations
@@ -14,77 +18,104 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlytics.llm.common import read_table, text_slices
-from learnlytics.llm.word_hashes import hash_words, mix
 
-#: Largest distance of the two words of a pair.
-APART = 2
-#: Words of a document that are looked up at a time.
-PIECE = 1 << 16
-LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("distance", T.IntegerType())]))
+#: Independent walks from each word, their steps, and the share of steps that a key samples.
+WALKS, STEPS, SAMPLED = 3, 24, 0.5
+#: An item is searched for where one in this many of its keys agree, and this many at least.
+NEEDED, LEAST = 20, 3
+#: Characters of a document that are looked up at a time.
+PIECE = 1 << 20
+LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("distance", T.IntegerType()),
+                                  T.StructField("short", T.BooleanType())]))
+
+_RNG = np.random.Generator(np.random.PCG64(8))
+#: A random number for each walk and character.  Its bit k tells whether step k moves on from that character.
+_MARKS = _RNG.integers(0, 1 << 32, (WALKS, 256), np.uint32)
+_TAKEN = _RNG.random((WALKS, STEPS)) < SAMPLED
 
 
 @dataclass
 class Index:
-    """The pairs of all items, sorted by hash, and for each item what a candidate needs."""
+    """The keys of all items, sorted, and for each item what a candidate needs."""
 
     keys: np.ndarray
-    items: np.ndarray  # the item of each pair
-    at: np.ndarray  # the place of its first word in the item
+    items: np.ndarray  # the item of each key
+    at: np.ndarray  # the place of its walk's start in the item
     table: np.ndarray  # which values of the 20 top bits occur among the keys
-    sizes: np.ndarray  # words of each item
-    needed: np.ndarray  # pairs that have to agree on a place
-    slack: np.ndarray  # words by which they may differ
+    sizes: np.ndarray  # characters of each item
+    needed: np.ndarray  # keys that have to agree on a place
+    slack: np.ndarray  # characters by which they may differ
+
+
+def _codes(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+    """(all texts in one string, their character codes modulo 256 with room for the last walk, start of each text)."""
+    every = "\n".join(texts) + "\n"
+    codes = np.frombuffer((every + "\n" * STEPS).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint8)
+    return every, codes, np.cumsum([0, *(len(t) + 1 for t in texts)])
 
 
-def _pairs(words: np.ndarray, apart: int) -> np.ndarray:
-    first, second = words[:max(len(words) - apart, 0)], words[apart:]
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second + np.uint64(apart))
+def _starts(codes: np.ndarray) -> np.ndarray:
+    """Places where a word starts."""
+    gap = (codes == 32) | (codes == 10)
+    return np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
 
 
-def build_index(items: list[tuple[int, str]]) -> Index:
-    """Index of (id, text) items for ``candidates``.
+def _keys(codes: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
+    marks = _MARKS[walk].take(codes)
+    at, key = starts.copy(), np.full(len(starts), walk, np.uint32)
+    for step, taken in enumerate(_TAKEN[walk]):
+        mark = marks.take(at)
+        if taken:
+            key *= np.uint32(0x9E3779B1)
+            key += mark
+        mark >>= np.uint32(step)
+        mark &= np.uint32(1)
+        at += mark
+    return (key ^ key >> np.uint32(15)) * np.uint32(0x85EBCA6B)
 
-    An item of n words has 2n - 3 pairs.  With a tenth of n needed, and two at least, an
-    item of 8 words is found with any 2 of them changed, and one of 15 or more with any 2 in 5.
+
+def build_index(items: list[str], most: float) -> Index:
+    """Index of normalized items for ``candidates`` with up to ``most`` edits a character.
+
+    ``NEEDED`` and ``LEAST`` are set for recall: with a fifth of their characters replaced at
+    random, 95 % of items of 15 to 60 words keep that many keys.
     """
-    words, bounds, _ = hash_words([text for _, text in items])
-    sizes = np.diff(bounds)
-    owner = np.repeat(np.arange(len(items)), sizes)
-    keys, first = [], []
-    for apart in range(1, APART + 1):
-        inside = np.flatnonzero(owner[:-apart] == owner[apart:])
-        keys.append(_pairs(words, apart)[inside])
-        first.append(inside)
-    keys, first = np.concatenate(keys), np.concatenate(first)
+    _, codes, bounds = _codes(items)
+    starts = _starts(codes)
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    keys = np.concatenate([_keys(codes, starts, walk) for walk in range(WALKS)])
     order = np.argsort(keys, kind="stable")
-    keys, first = keys[order], first[order]
+    keys, owners = keys[order], np.tile(owner, WALKS)[order]
     table = np.zeros(1 << 20, bool)
-    table[keys >> np.uint64(44)] = True
-    return Index(keys, owner[first], first - bounds[owner[first]], table, sizes, np.maximum(2, sizes // 10), 2 + sizes // 5)
+    table[keys >> np.uint32(12)] = True
+    sizes = np.diff(bounds) - 1
+    needed = np.maximum(LEAST, WALKS * np.bincount(owner, minlength=len(items)) // NEEDED)
+    return Index(keys, owners, np.tile(starts - bounds[owner], WALKS)[order], table, sizes, needed, (most * sizes).astype(int))
 
 
-def candidates(words: np.ndarray, index: Index) -> set[tuple[int, int, int]]:
-    """(position of a shared pair, item, position where the item would start) of all candidates."""
+def candidates(codes: np.ndarray, index: Index) -> set[tuple[int, int, int]]:
+    """(place of a shared key, item, place where the item would start) of all candidates."""
     found = set()
     overlap = int((index.sizes + index.slack).max()) * 2
-    for begin in range(0, len(words), PIECE):
-        piece = words[begin:begin + PIECE + overlap]
-        places, pairs = [], []
-        for apart in range(1, APART + 1):
-            key = _pairs(piece, apart)
-            live = np.flatnonzero(index.table[key >> np.uint64(44)])
+    for begin in range(0, len(codes) - STEPS, PIECE):
+        piece = codes[begin:begin + PIECE + overlap + STEPS]
+        starts = _starts(piece[:-STEPS])
+        places, hits = [], []
+        for walk in range(WALKS):
+            key = _keys(piece, starts, walk)
+            live = np.flatnonzero(index.table[key >> np.uint32(12)])
             low, high = np.searchsorted(index.keys, key[live]), np.searchsorted(index.keys, key[live], "right")
             n = high - low
-            places.append(np.repeat(live, n))
-            pairs.append(np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n))
-        place, pair = np.concatenate(places), np.concatenate(pairs)
-        item, start = index.items[pair], place - index.at[pair]
-        order = np.lexsort((start, item))
+            places.append(np.repeat(starts[live], n))
+            hits.append(np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n))
+        place, hit = np.concatenate(places), np.concatenate(hits)
+        item, start = index.items[hit], place - index.at[hit]
+        order = np.argsort((item << 32) + start, kind="stable")
         place, item, start = place[order], item[order], start[order]
         last = np.arange(len(item)) + index.needed[item] - 1
         here = np.flatnonzero(last < len(item))
@@ -114,59 +145,56 @@ def best_distance(item: str, text: str) -> int:
 
 
 def may_hold(item: str, text: str, edits: int) -> bool:
-    """Cheap test before the exact one.
-
-    An edit destroys at most three trigrams of the item, so with fewer left the text can't
-    hold it.  A third of the item's words must be there too, which is less than what the
-    pairs of a candidate count on.
-    """
-    words, there = item.split(), set(text.split())
-    if 3 * sum(w in there for w in words) < len(words):
-        return False
+    """Cheap test before the exact one: an edit destroys at most three trigrams of the item."""
     grams = [item[i:i + 3] for i in range(len(item) - 2)]
-    return sum(g in text for g in grams) >= len(grams) - 3 * edits
+    return sum(map(text.__contains__, grams)) >= len(grams) - 3 * edits
 
 
 def _normal(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def _leaks(texts: list[str], items: list[tuple[int, str]], index: Index, most: float) -> list[list[tuple[int, int]]]:
-    out: list[list[tuple[int, int]]] = [[] for _ in texts]
-    hashes, bounds, words = hash_words(texts)
-    if not words:
-        return out
+def _leaks(texts: list[str], items: list[tuple[int, str]], index: Index) -> list[list[tuple[int, int, bool]]]:
+    out: list[list[tuple[int, int, bool]]] = [[] for _ in texts]
+    every, codes, bounds = _codes([_normal(t) for t in texts])
     near: dict[tuple[int, int], set[int]] = {}
-    for at, item, start in candidates(hashes, index):
+    for at, item, start in candidates(codes, index):
         near.setdefault((int(np.searchsorted(bounds, at, "right")) - 1, item), set()).add(start)
     for (row, item), starts in sorted(near.items()):
         item_id, text = items[item]
-        limit, best = int(most * len(text)), len(text) + 1
-        size, slack = int(index.sizes[item]), 1 + limit // 2  # a word put in costs two edits at least
+        limit, best = int(index.slack[item]), len(text) + 1
         stretches: list[list[int]] = []
         for start in sorted(starts):
-            if stretches and start <= stretches[-1][1] + slack:
+            if stretches and start <= stretches[-1][1] + limit:
                 stretches[-1][1] = start
             else:
                 stretches.append([start, start])
         for first, last in stretches:
-            around = _normal(b" ".join(words[max(first - slack, bounds[row]):min(last + size + slack, bounds[row + 1])]).decode())
+            around = every[max(first - limit, bounds[row]):min(last + len(text) + 2 * limit, bounds[row + 1] - 1)]
             if may_hold(text, around, limit):
                 best = min(best, best_distance(text, around))
         if best <= limit:
-            out[row].append((item_id, best))
+            out[row].append((item_id, best, False))
     return out
 
 
+def _short_leaks(text: str, items: dict[str, list[int]], sizes: list[int]) -> list[tuple[int, int, bool]]:
+    """Items that stand in the text word for word."""
+    words = _normal(text).split(" ")
+    runs = {" ".join(words[i:i + n]) for n in sizes for i in range(len(words) - n + 1)}
+    return [(i, 0, True) for run in sorted(runs & items.keys()) for i in items[run]]
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", leaks: str = "leaks", most_edits: float = 0.2,
                min_words: int = 8, block_chars: int = 1 << 24) -> DataFrame:
     """All columns of ``docs`` plus the items found in the text, with their edit distance.
 
     An item is found if some part of the text differs from it by at most ``most_edits``
-    of the item's length, ignoring case and kinds of white space.  Wherever the edits
-    are, that holds for up to two changed words in five (one in four if the item has under
-    15 words); small edits spread over more words than that may hide it.  ``items`` has item_id and text.  Items under ``min_words`` words, which ordinary prose can hold by chance,
-    and null items are left out.  A null or empty text holds nothing.  Items travel to
+    of the item's length, ignoring case and kinds of white space.  Edits at that limit
+    that are spread over all words hide up to one item in ten; fewer edits hide fewer.
+    ``items`` has item_id and text.  Ordinary prose can hold items under ``min_words`` words
+    by chance.  They are found word for word only, and marked as short (see ``is_clean``).
+    Null and empty items are left out, and a null or empty text holds nothing.  Items travel to
     the tasks in blocks of about ``block_chars`` characters, one pass over the documents
     for each block.
     """
@@ -177,22 +205,36 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", leaks: str
     out = docs.withColumn(leaks, F.array().cast(LEAKS))
     for block in range(n_blocks):
         rows = usable.filter(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        known = sorted({(r["item_id"], _normal(r["text"])) for r in rows if len(r["text"].split()) >= min_words},
+        known = sorted({(r["item_id"], _normal(r["text"])) for r in rows} - {(r["item_id"], "") for r in rows},
                        key=lambda r: (str(r[0]), r[1]))
         if known:
-            out = _add_leaks(out, at, known, build_index(known), most_edits)
+            out = _add_leaks(out, at, known, min_words, most_edits)
     return out
 
 
-def _add_leaks(docs: DataFrame, at: int, items: list[tuple[int, str]], index: Index, most: float) -> DataFrame:
+def is_clean(leaks: str) -> Column:
+    """Whether a document holds no item, other than short ones that prose can hold by chance."""
+    return ~F.exists(leaks, lambda leak: ~leak["short"])
+
+
+def _add_leaks(docs: DataFrame, at: int, items: list[tuple[int, str]], min_words: int, most: float) -> DataFrame:
     """Append what one block of items finds in column ``at`` to the last column."""
+    long = [(i, t) for i, t in items if t.count(" ") >= min_words - 1]
+    index = build_index([t for _, t in long], most) if long else None
+    short: dict[str, list[int]] = {}
+    for i, t in items:
+        if t.count(" ") < min_words - 1:
+            short.setdefault(t, []).append(i)
+    sizes = sorted({t.count(" ") + 1 for t in short})
 
     def run(batches):
         for batch in batches:
             texts = [x or "" for x in batch.column(at).to_pylist()]
-            new = [x for a, b in text_slices(texts, 1 << 18) for x in _leaks(texts[a:b], items, index, most)]
+            new = [x for a, b in text_slices(texts, 1 << 18) for x in _leaks(texts[a:b], long, index)] if long else [[] for _ in texts]
+            if short:
+                new = [n + _short_leaks(t, short, sizes) for n, t in zip(new, texts)]
             old = batch.columns[-1].to_pylist()
-            both = [[*(o or []), *({"item_id": i, "distance": d} for i, d in n)] for o, n in zip(old, new)]
+            both = [[*(o or []), *({"item_id": i, "distance": d, "short": s} for i, d, s in n)] for o, n in zip(old, new)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(both, batch.schema.types[-1])],
                                              names=batch.schema.names)
 
@@ -203,4 +245,4 @@ def decontaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, whether it is free of benchmark items, and the items found."""
     found = find_leaks(read_table(spark, base_dir, "documents").select("doc_id", "text"),
                        read_table(spark, base_dir, "benchmark"))
-    return found.select("doc_id", (F.size("leaks") == 0).alias("kept"), "leaks")
+    return found.select("doc_id", is_clean("leaks").alias("kept"), "leaks")

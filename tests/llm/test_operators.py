@@ -244,14 +244,17 @@ def test_main_text(body, text):
 
 
 def test_benchmark_items_are_found_with_edits(spark, docs, no_docs):
-    items = [(i, prose(900 + i, 30)) for i in range(20)] + [(98, None), (99, "too short")]
+    items = [(i, prose(900 + i, 30)) for i in range(20)] + [(97, " "), (98, None), (99, "Which one?")]
     words = items[3][1].split()
     edited = " ".join([*words[:9], "new", *words[10:20], *words[21:]])
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(
-        [(300, f"{prose(1, 50)} {items[5][1].upper()}\n{prose(2, 9)}"), (301, f"{prose(3, 20)} {edited}")], "doc_id long, text string"))
+        [(300, f"{prose(1, 50)} {items[5][1].upper()}\n{prose(2, 9)}"), (301, f"{prose(3, 20)} {edited}"),
+         (302, "so which\tone? this one"), (303, "which one")], "doc_id long, text string"))
     bench = spark.createDataFrame(items, "item_id long, text string")
-    found = {r.doc_id: [x.item_id for x in r.leaks] for r in decontaminate.find_leaks(rows, bench).collect() if r.leaks}
-    assert found == {300: [5], 301: [3]}
+    leaks = decontaminate.find_leaks(rows, bench)
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in leaks.collect() if r.leaks}
+    assert found == {300: [5], 301: [3], 302: [99]}
+    assert {r.doc_id for r in leaks.filter(~decontaminate.is_clean("leaks")).collect()} == {300, 301}
     blocks = decontaminate.find_leaks(rows, bench, block_chars=500)
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in blocks.collect() if r.leaks} == found
     assert decontaminate.find_leaks(no_docs, bench).count() == 0
@@ -260,7 +263,7 @@ def test_benchmark_items_are_found_with_edits(spark, docs, no_docs):
 def test_benchmark_items_are_found_wherever_the_edits_are():
     rng = random.Random(8)
     items = [(i, prose(700 + i, n)) for i, n in enumerate([8, 15, 40, 40, 59] * 8)]
-    index = decontaminate.build_index(items)
+    index = decontaminate.build_index([text for _, text in items], 0.2)
     for pick in (lambda n, k: range(k), lambda n, k: range(n - k, n), lambda n, k: rng.sample(range(n), k)):
         texts = []
         for _, text in items:
@@ -268,8 +271,26 @@ def test_benchmark_items_are_found_wherever_the_edits_are():
             for at in pick(len(words), len(words) // 5):
                 words[at] = "zzzz"
             texts.append(f"{prose(5, 30)} {' '.join(words)} {prose(6, 30)}")
-        found = decontaminate._leaks(texts, items, index, 0.2)
-        assert all(i in [item for item, _ in leaks] for (i, _), leaks in zip(items, found))
+        found = decontaminate._leaks(texts, items, index)
+        assert all(i in [item for item, *_ in leaks] for (i, _), leaks in zip(items, found))
+
+
+def test_benchmark_items_are_found_with_edits_in_most_words():
+    rng = random.Random(9)
+    items = [(i, prose(300 + i, rng.randrange(15, 60))) for i in range(300)]
+    index = decontaminate.build_index([text for _, text in items], 0.2)
+    texts = []
+    for _, text in items:
+        chars = list(text)
+        for at in rng.sample(range(len(chars)), len(chars) // 5):
+            chars[at] = rng.choice("abcdefghijklmnopqrstuvwxyz")
+        texts.append(f"{prose(5, 30)} {''.join(chars)} {prose(6, 30)}")
+    found = decontaminate._leaks(texts, items, index)
+    hits = sum(i in [item for item, *_ in leaks] for (i, _), leaks in zip(items, found))
+    assert hits >= 0.9 * len(items)
+    # all that is reported is within the limit, as a plain comparison confirms
+    for text, leaks in zip(texts, found):
+        assert all(decontaminate.best_distance(items[i][1], text) == d <= len(items[i][1]) // 5 for i, d, _ in leaks)
 
 
 def test_edit_distance_equals_table():
