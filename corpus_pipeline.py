@@ -34,9 +34,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item, short ones aside."""
     found = decontaminate.find_leaks(docs, read_table(spark, base_dir, "benchmark"), leaks="_leaks")
-    return found.filter(F.size("_leaks") == 0).select(docs.columns)
+    return found.filter(decontaminate.is_clean("_leaks")).select(docs.columns)
 
 
 def to_target_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
