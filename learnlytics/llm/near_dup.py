@@ -5,7 +5,9 @@ stands for it.  Each set gets a signature of minwise tokens.  Several independen
 then branch the documents: the root by one token, so similar documents mostly share a
 node there and unrelated ones are apart.  A node of too many documents branches several
 times over by further tokens.  Each time, a document follows its path until few enough
-documents share it, so the depth adapts to how common a passage or text is.
+documents share it, so the depth adapts to how common a passage or text is.  The longer the
+paths get, the fewer linked documents share one, so large families of texts that are similar
+but not linked branch more often, as a target recall asks.
 
 Every leaf is compared exhaustively inside one task: first by signatures, to find groups
 that may hold links, then by the full shingle sets of those groups.  Tasks return which
@@ -15,6 +17,7 @@ its documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +32,9 @@ SIGNATURE = 64
 TREES = 5
 #: Most documents, and most shingles of them together, that one task compares.
 MOST_DOCS, MOST_SHINGLES = 1024, 1 << 24
-#: Times that a larger node branches, and the numbers of further tokens after which a path may end.
+#: Share of linked pairs that meet in a leaf at the least, for pairs just at the limit.
+RECALL = 0.95
+#: Times that a larger node branches at first, and the numbers of further tokens after which a path may end.
 BRANCHINGS = 4
 DEPTHS = (2, 4, 7, 12, 20, 36, SIGNATURE)
 
@@ -151,8 +156,31 @@ def _with_pivots(rows: DataFrame) -> DataFrame:
             .filter(F.size("docs") > 1).select("leaf", F.explode(F.array_union("docs", "pivots")).alias("doc_id")))
 
 
-def _leaves(chosen: DataFrame) -> DataFrame:
-    """(leaf, doc_id): the documents to compare with each other."""
+def branchings(depth: int, share: float) -> int:
+    """Times a node has to branch, so that pairs of similarity ``share`` have a common path of ``depth`` tokens.
+
+    They share ``share`` of the trees, and one path of each branching with chance ``share ** depth``.
+    """
+    trials = math.log(1 - RECALL) / math.log1p(-share ** depth)
+    return max(BRANCHINGS, math.ceil(trials / (TREES * share)))
+
+
+def _paths(docs: DataFrame, first: int, last: int) -> DataFrame:
+    """Rows of ``docs`` for the branchings from ``first`` to before ``last``, with the hash of their path at each depth.
+
+    Each branching of a node reads the signature in an order of its own.
+    """
+    start, stride = (F.pmod(F.xxhash64(F.lit(i), "node", "branching"), F.lit(SIGNATURE)) for i in range(2))
+    at = lambda i: ((start + i * (stride - stride % 2) + i) % SIGNATURE).cast("int")
+    return (docs.withColumn("branching", F.explode(F.sequence(F.lit(first), F.lit(last - 1))))
+            .withColumn("turned", F.transform(F.sequence(F.lit(0), F.lit(SIGNATURE - 1)), lambda i: F.get("sig", at(i))))
+            .select("doc_id", "n_shingles", "node", F.lit(None).cast("long").alias("before"),
+                    F.array().cast("array<long>").alias("pivots"),
+                    F.array(*(F.xxhash64("node", "branching", F.slice("turned", 1, d)) for d in DEPTHS)).alias("paths")))
+
+
+def _leaves(chosen: DataFrame, share: float) -> DataFrame:
+    """(leaf, doc_id): the documents to compare with each other, to find those of similarity ``share``."""
     tokens = F.explode(F.array(*(F.struct(F.lit(t).alias("tree"), F.col("sig")[t].alias("token")) for t in range(TREES))))
     rows = chosen.select("doc_id", "n_shingles", tokens.alias("root")).select(
         "doc_id", "n_shingles", F.xxhash64("root.tree", "root.token").alias("node"))
@@ -160,27 +188,30 @@ def _leaves(chosen: DataFrame) -> DataFrame:
     count = [F.count("*").alias("n"), F.sum("n_shingles").alias("size")]
     nodes = store(rows.groupBy("node").agg(*count).filter("n > 1").select("node", fits.alias("fits")), "nodes")
     rows = store(rows.join(nodes, "node"), "node-rows")
-    small = rows.filter("fits").select(F.col("node").alias("leaf"), "doc_id")
-
-    # each branching reads the signature from another place on, as the node decides
-    start = F.pmod(F.xxhash64("node"), F.lit(SIGNATURE)) + F.col("branching") * (SIGNATURE // BRANCHINGS)
-    turn = (start % SIGNATURE).cast("int")
-    turned = F.concat(F.slice("sig", turn + 1, F.lit(SIGNATURE)), F.slice("sig", F.lit(1), turn))
-    going = store(rows.filter("not fits").select("node", "doc_id").join(chosen, "doc_id")
-                  .withColumn("branching", F.explode(F.sequence(F.lit(0), F.lit(BRANCHINGS - 1))))
-                  .withColumn("turned", turned)
-                  .select("doc_id", "n_shingles", F.array().cast("array<long>").alias("pivots"),
-                          F.array(*(F.xxhash64("node", "branching", F.slice("turned", 1, d)) for d in DEPTHS)).alias("paths")), "paths")
-    leaves = small
-    for step in range(len(DEPTHS)):
+    leaves = rows.filter("fits").select(F.col("node").alias("leaf"), "doc_id")
+
+    large = rows.filter("not fits").select("node", "doc_id").join(chosen, "doc_id")
+    going = store(_paths(large, 0, BRANCHINGS), "paths")
+    for step, depth in enumerate(DEPTHS):
         here = going.withColumn("leaf", F.col("paths")[step])
-        crowded = store(here.groupBy("leaf").agg(*count, F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+        crowded = store(here.groupBy("leaf").agg(*count, F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"),
+                                                 F.min("node").alias("node"), F.min("before").alias("before"))
                         .filter(~fits), "crowded-paths")
         leaves = leaves.union(_with_pivots(here.join(crowded.select("leaf"), "leaf", "left_anti")))
-        going = store(here.join(crowded, "leaf").withColumn("pivots", F.array_append("pivots", F.col("pivot"))).drop("pivot"), "paths")
+        going = store(here.drop("before").join(crowded.select("leaf", "n", "pivot"), "leaf")
+                      .withColumn("pivots", F.array_append("pivots", F.col("pivot"))), "paths")
         if going.isEmpty():
             return leaves
-        last, going = going, going.drop("leaf", "n", "size")
+        last, going = going, going.select("doc_id", "n_shingles", "node", F.col("n").alias("before"), "pivots", "paths")
+        if step and depth < DEPTHS[-2]:
+            done, needed = branchings(depth, share), branchings(DEPTHS[step + 1], share)
+            if needed > done:
+                # texts linked with most others of their path stay together, so only looser families need more paths:
+                # those that lose more documents than copies of one text with edits up to the limit would
+                loose = F.col("n") < F.col("before") * share ** ((depth - DEPTHS[step - 1]) / 2)
+                loose = store(crowded.filter(loose).select("node").distinct(), "loose-nodes")
+                going = going.union(_paths(large.join(loose, "node", "left_semi"), done, needed))
+                going = store(going, "more-paths")
     # documents of equal signatures have no tokens left to branch by, so they are dealt out
     parts = F.ceil(F.greatest(F.col("n") / (MOST_DOCS // 2), F.col("size") / (MOST_SHINGLES // 2)))
     return leaves.union(_with_pivots(last.withColumn("leaf", F.xxhash64("leaf", F.pmod(F.xxhash64("doc_id"), parts)))))
@@ -275,7 +306,7 @@ def find_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, doc_id:
     classes = store(every.filter("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("class")), "classes")
     chosen = store(every.join(classes.withColumnRenamed("class", "doc_id"), [*keys, "doc_id"]).dropDuplicates(["doc_id"])
                    .select("doc_id", "n_shingles", "sig"), "class-signatures")
-    groups = store(_candidate_groups(_leaves(chosen), chosen, percent), "candidate-groups")
+    groups = store(_candidate_groups(_leaves(chosen, percent / 100), chosen, percent), "candidate-groups")
     known = components(store(_confirmed(groups, docs, k, percent), "links"))
     of_class = (classes.join(known.withColumnRenamed("id", "class"), "class", "left")
                 .select(*keys, F.coalesce("component", "class").alias("component")))

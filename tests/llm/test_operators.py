@@ -160,6 +160,31 @@ def test_near_duplicates_equal_brute_force(spark, docs, no_docs):
     assert near_dup.find_near_duplicates(no_docs).count() == 0
 
 
+def test_copies_in_a_large_family_are_found(spark):
+    """Texts that all share three quarters of their shingles, too many for one leaf, with a near copy of some."""
+    rng = random.Random(6)
+
+    def edited(words, n, name):
+        new = list(words)
+        for at in rng.sample(range(len(words)), n):
+            new[at] = f"{name}-{at}"
+        return new
+
+    base, rows, copies = prose(7, 400).split(), [], []
+    for i in range(1400):
+        own = edited([f"{w}{k}" for k, w in enumerate(base)], 10, f"own{i}")
+        rows.append((i, " ".join(own)))
+        if i % 14 == 0:
+            rows.append((5000 + i, " ".join(edited(own, 9, f"copy{i}"))))
+            a, b = (set(near_dup.shingle_sets([text], 3)[0].tolist()) for _, text in rows[-2:])
+            if 100 * len(a & b) >= 85 * len(a | b):
+                copies.append(i)
+    out = near_dup.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    component = {r.doc_id: r.component_id for r in out.collect()}
+    assert len(copies) > 80
+    assert sum(component[5000 + i] == component[i] for i in copies) >= near_dup.RECALL * len(copies)
+
+
 def test_mix_meets_targets(spark, no_docs):
     rows = [(i, prose(i, 5 + i % 20), ["a", "b", None, "c"][min(i % 7, 3)]) for i in range(4000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
