@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from learnlytics.plans.ingest import backfill_days, load_events
+from learnlytics.plans import courses, forum, learners, payments, profiles, reach
+from learnlytics.plans.ingest import backfill_daily_course_activity, backfill_days, load_events
 from learnlytics.plans.payments import PAYMENT_STATE_SCHEMA, apply_payment_events
 from learnlytics.sources.sinks import read_version, replace_table
 from learnlytics.sources.tables import read_table
@@ -55,3 +58,16 @@ def test_backfill_of_two_days_keeps_the_others(spark, tiny):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+@pytest.mark.parametrize("job", [
+    partial(backfill_daily_course_activity, first_day="2025-05-01", last_day="2025-05-03"), courses.course_catalogue_export,
+    forum.redact_forum_pii, learners.clean_learners, learners.learner_snapshot, payments.current_payment_state, profiles.merge_profile_changes, reach.course_reach_from_daily_summaries])
+def test_cluster_without_a_warehouse_keeps_tables_in_shared_storage(spark, tiny, monkeypatch, job):
+    get, default = spark.conf.get, f"file:{os.getcwd()}/spark-warehouse"
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    monkeypatch.setattr(spark.conf, "get", lambda key, *other: default if key == "spark.sql.warehouse.dir" else get(key, *other))
+    shared = get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = "/" + shared.removeprefix("file:").strip("/")
+    files = job(spark, tiny).inputFiles()
+    assert files and all(f.removeprefix("file://").startswith(f"{shared}/tables/") for f in files)
