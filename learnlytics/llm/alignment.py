@@ -31,6 +31,8 @@ from learnlytics.llm.pieces import byte_level_encoder, sentencepiece_encoder, ta
 
 #: Bytes of text whose links are counted together.
 SLICE = 1 << 21
+#: Slices in one file; each takes several megabytes.
+SLICES_PER_FILE = 4
 ID_BITS = 32
 
 
@@ -194,7 +196,7 @@ def align_tokenizers(docs: DataFrame, byte_level_path: str, sentencepiece_path:
                 yield pa.RecordBatch.from_arrays([pa.array([at]), *(pa.array([found[n]], kinds[n]) for n in names)], names=["slice", *names])
                 at += 1
 
-    slices = store(docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, schema), "aligned-slices")
+    slices = store(docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, schema), "aligned-slices", SLICES_PER_FILE)
     pairs = slices.select("slice", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("pair_docs").alias("docs"))))
     first = F.shiftright("pair", ID_BITS)
     counts = store(pairs.groupBy("pair").agg(F.sum("docs").alias("docs")).withColumn("first", first), "pair-counts")

@@ -20,14 +20,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     Later steps then start from files that outlive any executor, and a table that
     several branches read is computed once.
+
+    Name ``rows_per_file`` for rows of megabytes: Parquet's writers and readers hold a
+    hundred rows or more of a file in memory at once, however large they are.
     """
     path = checkpoint_subdir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", maxRecordsPerFile=rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,10 +12,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from learnlytics.llm import alignment, exact_dup, importance, pieces
+from learnlytics.llm.common import store
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE_LEVEL, SENTENCEPIECE = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -126,6 +128,18 @@ def test_sparse_products():
     assert (dense == a.astype(int) @ b.T.astype(int)).all()
 
 
+def test_large_rows_are_stored_a_few_to_a_file(spark):
+    stored = store(spark.range(10, numPartitions=1), "few", 4)
+    assert stored.count() == 10 and len(stored.inputFiles()) == 3
+
+
+def test_alignment_stores_few_slices_to_a_file(docs, monkeypatch):
+    monkeypatch.setattr(alignment, "SLICE", 1)
+    found = alignment.align_tokenizers(docs.coalesce(1), BYTE_LEVEL, SENTENCEPIECE)
+    rows = [pq.read_metadata(f.removeprefix("file://")).num_rows for f in found.inputFiles() if "aligned-slices" in f]
+    assert len(rows) > 1 and max(rows) == alignment.SLICES_PER_FILE
+
+
 def test_aligned_tokens(docs, no_docs, rows):
     a, b = pieces.byte_level_encoder(BYTE_LEVEL, True, True), pieces.sentencepiece_encoder(SENTENCEPIECE)
     bytes_a, bytes_b = a.token_bytes(), b.token_bytes()
