@@ -65,13 +65,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
 
     rank(v) = (1 - d) / N + d * (sum over u -> v of rank(u) * w(u, v) / out(u)
     + dangling mass / N); ranks sum to 1.  Nodes are the endpoints of the edges.
+
+    All joins are merge joins: a broadcast would pass the ranks through the driver in every round.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = cut_lineage(e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    links = cut_lineage(e.join(out.hint("merge"), "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     node_ids = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = cut_lineage(node_ids.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                                      "node", "left")
+    nodes = cut_lineage(node_ids.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+                                      .hint("merge"), "node", "left")
                         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = nodes.count()
     if n == 0:
@@ -79,16 +81,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     ranks = cut_lineage(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(max_iter):
-        contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
         # the next ranks come from the fixed node table and this round's contributions,
         # so each round adds one join to the plan
-        new = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+        new = (nodes.join(contrib.withColumnRenamed("dst", "node").hint("merge"), "node", "left")
                .select("node", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
         # persist each round; every `checkpoint_every` rounds cut the lineage in reliable storage
         new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-        stats = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
+        stats = (new.join(ranks.select("node", F.col("rank").alias("old")).hint("merge"), "node")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                       F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first())
         ranks.unpersist()

@@ -72,7 +72,7 @@ def reply_edges(posts: DataFrame) -> DataFrame:
     """(src, dst, weight): replier to the author of the parent post, self-replies left out."""
     parents = posts.select(F.col("post_id").alias("parent_id"), F.col("learner_id").alias("dst"))
     return (posts.filter(F.col("parent_id").isNotNull()).select("parent_id", F.col("learner_id").alias("src"))
-            .join(parents, "parent_id")
+            .join(parents.hint("merge"), "parent_id")
             .filter(F.col("src") != F.col("dst"))
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
@@ -81,7 +81,7 @@ def helper_rank(posts: DataFrame) -> DataFrame:
     edges = reply_edges(posts)
     ranks = pagerank(edges)
     inbound = edges.groupBy("dst").agg(F.sum("weight").alias("in_weight"))
-    return (ranks.join(inbound.withColumnRenamed("dst", "node"), "node", "left")
+    return (ranks.join(inbound.withColumnRenamed("dst", "node").hint("merge"), "node", "left")
             .select(F.col("node").alias("learner_id"), "rank",
                     F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight")))
 

@@ -18,3 +18,12 @@ def test_pagerank_reports_unfinished_ranks(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 2, 1.0)], "src long, dst long, weight double")
     with pytest.raises(RuntimeError, match="still change"):
         pagerank(edges, max_iter=2)
+
+
+def test_pagerank_passes_no_table_through_the_driver(spark, capfd):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 1.0)], "src long, dst long, weight double")
+    ranks = pagerank(edges, tol=1.0)
+    assert {r.node for r in ranks.collect()} == {1, 2, 3}
+    ranks.explain(True)
+    plan = capfd.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
