@@ -29,14 +29,13 @@ def _lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words: int)
 
     ``exact`` is the hash of the line itself, ``line`` that of the masked line.
     """
-    line = F.trim("line")
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ 0-9]*[0-9][^ ]*", WILDCARD)).otherwise(line)
-    gaps = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^ 0-9]*[0-9][^ ]*", WILDCARD)).otherwise(F.col("line"))
+    gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))  # masks have no spaces
     return (docs.filter(F.col(text).isNotNull())
-            .select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"),
-                    F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-            .select("doc_id", "row", "pos", masked.alias("masked"), F.xxhash64(line).alias("exact"))
-            .withColumn("gaps", gaps).filter(F.col("gaps") >= min_words - 1)
+            .select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), F.split(text, "\n").alias("lines"))
+            .select("doc_id", "row", F.posexplode("lines").alias("pos", "line"))
+            .withColumn("line", F.trim("line")).withColumn("gaps", gaps).filter(F.col("gaps") >= min_words - 1)
+            .select("doc_id", "row", "pos", "gaps", masked.alias("masked"), F.xxhash64("line").alias("exact"))
             .select("doc_id", "row", "pos", "masked", "exact", F.xxhash64("masked").alias("line"),
                     F.xxhash64("gaps", F.substring_index("masked", " ", depth)).alias("leaf")))
 
@@ -78,19 +77,23 @@ def find_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                      .agg(F.min("masked").alias("masked")).groupBy("leaf", "line")
                      .agg(F.count("*").alias("docs"), F.min("masked").alias("masked"))
                      .select("leaf", "line", "docs", F.split("masked", " ").alias("words")), "template-candidates")
-    words = distinct.select("leaf", "line", "docs", F.posexplode("words").alias("at", "word"))
-    support = words.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("support"))
+    # a word at its place in a leaf is one hash
+    words = distinct.select("leaf", "line", "docs", F.posexplode("words").alias("at", "word")).select(
+        "line", "docs", "at", F.xxhash64("leaf", "at", "word").alias("word"), (F.col("word") == WILDCARD).alias("masked"))
+    support = words.groupBy("word").agg(F.sum("docs").alias("support"))
     # all documents of a template have its fixed words, and most words of a template are fixed
-    usual = F.element_at(F.array_sort(F.transform("words", lambda w: w["support"])), (F.size("words") / 2).cast("int") + 1)
-    variable = lambda w: (w["support"] < F.greatest(F.lit(min_docs), least_share * F.col("usual"))) | (w["word"] == WILDCARD)
-    templates = (words.join(support, ["leaf", "at", "word"]).groupBy("leaf", "line")
-                 .agg(F.array_sort(F.collect_list(F.struct("at", "word", "support"))).alias("words"))
-                 .withColumn("usual", usual)
-                 .withColumn("pattern", F.transform("words", lambda w: F.when(variable(w), WILDCARD).otherwise(w["word"])))
-                 .filter(F.size(F.filter("pattern", lambda w: w == WILDCARD)) <= most_variable * F.size("pattern"))
-                 .select("line", F.xxhash64("leaf", "pattern").alias("template")))
-    found = store(lines.select("doc_id", "row", "pos", "line").join(templates, "line")
-                  .select("doc_id", "row", "pos", "template"), "template-hits")
+    usual = F.sort_array(F.transform("words", lambda w: w["support"]))[(F.size("words") / 2).cast("int")]
+    variable = lambda w, usual: (w["support"] < F.greatest(F.lit(min_docs), least_share * usual)) | w["masked"]
+    # as the item of an array, the median is computed once for a line, not again for each of its words
+    pattern = F.transform(F.array(usual), lambda usual: F.transform(
+        "words", lambda w: F.when(~variable(w, usual), w["word"])))[0]
+    templates = (words.join(support, "word").select("line", F.struct("at", "word", "masked", "support").alias("word"))
+                 .groupBy("line").agg(F.sort_array(F.collect_list("word")).alias("words"))
+                 .select("line", F.size("words").alias("n"), F.array_compact(pattern).alias("fixed"))
+                 .filter(F.col("n") - F.size("fixed") <= most_variable * F.col("n"))
+                 .select("line", F.xxhash64("fixed").alias("fixed")))
+    found = store(lines.select("doc_id", "row", "pos", "leaf", "line").join(templates, "line")
+                  .select("doc_id", "row", "pos", F.xxhash64("leaf", "fixed").alias("template")), "template-hits")
     return _but_first(found, min_docs).union(_but_first(store(repeats, "repeats"), 2))
 
 

@@ -120,6 +120,15 @@ def test_variable_words_of_a_template_are_found(spark, kinds):
     assert sum(r.n_dropped for r in out if r.doc_id < 400) == 399 and not any(r.n_dropped for r in out if r.doc_id >= 1000)
 
 
+def test_templates_of_very_long_lines_are_found_in_time(spark):
+    word = lambda k: "w" + "".join(chr(97 + k // 26 ** j % 26) for j in range(3))
+    made = [(i, " ".join("xyz"[i] if k == 5 else word(k) for k in range(15_000))) for i in range(3)]
+    start = time.monotonic()
+    out = {r.doc_id: r.n_dropped for r in templates.drop_template_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert out == {0: 0, 1: 1, 2: 1}
+    assert time.monotonic() - start < 60  # work in proportion to the square of a line's words takes minutes
+
+
 def test_repeated_lines_of_numbers_stay_in_one_document(spark):
     contact = "Tel. 030 1234 567 Fax 030 1234 568"  # made up for the test
     other = "Tel. 040 {0} 11{0} Fax 040 {0} 12{0}"
